@@ -1,0 +1,8 @@
+"""Streaming support.
+
+Every crawlnote job is a bounded batch over a file list fixed when the job
+starts: crawl indexes are published per crawl and annotations are rebuilt from
+complete downloads.  There are no unbounded inputs, watermarks or state, so this
+package is intentionally empty; the batch DataFrame functions can be applied to
+``readStream`` sources unchanged where a caller needs that.
+"""
