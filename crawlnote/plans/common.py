@@ -28,3 +28,12 @@ def annotate_index(index: DataFrame, annotation: DataFrame, join_columns, right_
     """Left- (or inner-) join one annotation to an index; see
     :func:`crawlnote.operators.annotate.join_annotation`."""
     return join_annotation(index, annotation, join_columns, right_columns, prefix, join_type)
+
+
+def sql_host_key(expr: str) -> str:
+    """The host-key rule written as portable SQL text (used by the reference
+    queries the tests compare against): lower-case, trim outer dots, drop a
+    leading ``www.`` when a dot remains after it, reverse the labels."""
+    h1 = f"regexp_replace(lower({expr}), '^[.]+|[.]+$', '', 'g')"
+    h2 = f"(CASE WHEN {h1} LIKE 'www.%' AND strpos(substr({h1}, 5), '.') > 0 THEN substr({h1}, 5) ELSE {h1} END)"
+    return f"(CASE WHEN {h2} = '' THEN NULL ELSE array_to_string(list_reverse(string_split({h2}, '.')), ',') END)"

@@ -259,3 +259,59 @@ def captures_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("url_surtkey").alias("urls"),
         F.count_distinct(F.substring_index("url_surtkey", ")", 1)).alias("hosts"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the default parameters.
+HOST_HISTORY_SQL = """
+SELECT h.surt_host_name, h.crawl, h.hcrank10, g.webgraph_outdegree, g.webgraph_indegree
+FROM host_index h LEFT JOIN web_graph g ON h.surt_host_name = g.surt_host_name AND h.crawl = g.crawl
+WHERE h.surt_host_name = 'com,example' AND h.url_host_tld = 'com'
+ORDER BY h.crawl
+"""
+
+HOST_PREFIX_SQL = """
+SELECT h.surt_host_name, h.crawl, h.hcrank10, g.webgraph_outdegree, g.webgraph_indegree
+FROM host_index h LEFT JOIN web_graph g ON h.surt_host_name = g.surt_host_name AND h.crawl = g.crawl
+WHERE starts_with(h.surt_host_name, 'com,example') AND h.url_host_tld = 'com'
+ORDER BY h.hcrank10 DESC NULLS LAST
+"""
+
+HOST_SUBTREE_SQL = """
+SELECT h.surt_host_name, h.crawl, h.hcrank10, g.webgraph_outdegree, g.webgraph_indegree
+FROM host_index h LEFT JOIN web_graph g ON h.surt_host_name = g.surt_host_name AND h.crawl = g.crawl
+WHERE h.surt_host_name = 'com,example' OR starts_with(h.surt_host_name, 'com,example,')
+ORDER BY h.surt_host_name, h.crawl
+"""
+
+MEDICAL_HOSTS_SQL = """
+SELECT h.surt_host_name, h.crawl, h.hcrank, h.hcrank10, t.gneissweb_technology, t.gneissweb_science,
+       t.gneissweb_education, t.gneissweb_medical
+FROM host_index h JOIN host_topics t ON h.surt_host_name = t.surt_host_name AND h.crawl = t.crawl
+WHERE h.crawl = 'CRAWL-2024-33' AND t.gneissweb_medical > 0.5
+"""
+
+MEDICAL_CAPTURES_SQL = """
+SELECT u.url_surtkey, u.crawl, u.fetch_time, u.warc_filename, c.gneissweb_technology, c.gneissweb_science,
+       c.gneissweb_education, c.gneissweb_medical
+FROM url_index u JOIN capture_topics c
+  ON u.url_surtkey = c.url_surtkey AND u.crawl = c.crawl AND u.fetch_time = c.fetch_time
+WHERE c.gneissweb_medical > 0.5
+"""
+
+TOP_RANKED_DOMAINS_SQL = """
+WITH ranks AS (
+  SELECT TRY_CAST(trim(split_part(line, ',', 1)) AS INTEGER) AS rank, split_part(line, ',', 2) AS domain
+  FROM list_lines WHERE feed = 'tranco' AND line <> '')
+SELECT h.surt_host_name, h.crawl, r.rank
+FROM host_index h JOIN ranks r ON h.url_host_registered_domain = r.domain
+WHERE r.rank IS NOT NULL
+ORDER BY r.rank, h.surt_host_name, h.crawl
+LIMIT 100
+"""
+
+CAPTURES_PER_DOMAIN_SQL = """
+SELECT crawl, url_host_registered_domain, count(*)::BIGINT AS captures,
+       count(DISTINCT url_surtkey)::BIGINT AS urls,
+       count(DISTINCT split_part(url_surtkey, ')', 1))::BIGINT AS hosts
+FROM url_index GROUP BY crawl, url_host_registered_domain
+"""

@@ -80,3 +80,46 @@ def merge_annotations_outer(spark: SparkSession, data_dir: str, output: str | No
     key; clashing ``domain`` columns become ``domain``, ``domain_1``, ``domain_2``."""
     ins = [build_page_scores(spark, data_dir), build_host_tags(spark, data_dir), build_abuse_flags(spark, data_dir)]
     return write_merge(spark, merge(ins, ["surt_host_name"], "outer"), output, "merge-annotations-outer")
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+_GRAPH = "g.webgraph_outdegree, g.webgraph_indegree"
+_TOPICS = "t.gneissweb_technology, t.gneissweb_science, t.gneissweb_education, t.gneissweb_medical, t.in_gneissweb"
+_INDEX = "h.url_host_tld, h.url_host_registered_domain, h.hcrank, h.hcrank10"
+
+MERGE_INNER_SQL = f"""
+SELECT g.surt_host_name, g.crawl, {_GRAPH}, {_TOPICS}
+FROM web_graph g JOIN host_topics t ON g.surt_host_name = t.surt_host_name AND g.crawl = t.crawl
+"""
+
+MERGE_LEFT_SQL = f"""
+SELECT g.surt_host_name, g.crawl, {_GRAPH}, {_TOPICS}, {_INDEX}
+FROM web_graph g
+LEFT JOIN host_topics t ON g.surt_host_name = t.surt_host_name AND g.crawl = t.crawl
+LEFT JOIN host_index h ON g.surt_host_name = h.surt_host_name AND g.crawl = h.crawl
+"""
+
+MERGE_OUTER_SQL = f"""
+SELECT surt_host_name, crawl, {_GRAPH}, {_TOPICS}, {_INDEX}
+FROM web_graph g
+FULL JOIN host_topics t USING (surt_host_name, crawl)
+FULL JOIN host_index h USING (surt_host_name, crawl)
+"""
+
+MERGE_OUTER_ANCHORED_SQL = f"""
+SELECT coalesce(g.surt_host_name, t.surt_host_name, h.surt_host_name) AS surt_host_name,
+       coalesce(g.crawl, t.crawl, h.crawl) AS crawl, {_GRAPH}, {_TOPICS}, {_INDEX}
+FROM web_graph g
+FULL JOIN host_topics t ON g.surt_host_name = t.surt_host_name AND g.crawl = t.crawl
+FULL JOIN host_index h ON g.surt_host_name = h.surt_host_name AND g.crawl = h.crawl
+"""
+
+MERGE_RIGHT_SQL = f"""
+SELECT t.surt_host_name, t.crawl, {_GRAPH}, {_TOPICS}
+FROM web_graph g RIGHT JOIN host_topics t ON g.surt_host_name = t.surt_host_name AND g.crawl = t.crawl
+"""
+
+MERGE_CROSS_SQL = """
+SELECT l.category, l.lang, l.title, c.crawl
+FROM category_langlinks l CROSS JOIN (SELECT DISTINCT crawl FROM host_index) c
+"""

@@ -72,3 +72,25 @@ def url_host_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     urls = read_table(spark, data_dir, "article_sites").where(F.col("url").isNotNull()).select("url").distinct()
     return urls.select("url", authority("url").alias("authority"), hostname("url").alias("hostname"),
                        site("url").alias("site"), bare_domain("url").alias("bare_domain"))
+
+
+# Reference SQL (DuckDB dialect, tables as views): each scan gives back
+# exactly the rows it wrote.
+PARTITIONED_INDEX_SQL = """
+SELECT surt_host_name, crawl, url_host_tld, url_host_registered_domain, hcrank, hcrank10 FROM host_index
+"""
+
+MANIFEST_SCAN_SQL = """
+SELECT url_surtkey, fetch_time, warc_filename, url_host_registered_domain, crawl, subset
+FROM url_index WHERE crawl = 'CRAWL-2024-33' AND subset = 'warc'
+"""
+
+UNION_BY_NAME_SQL = """
+SELECT surt_host_name, NULL::VARCHAR AS url_surtkey, crawl, NULL::TIMESTAMP AS fetch_time, gneissweb_technology,
+       gneissweb_science, gneissweb_education, gneissweb_medical, in_gneissweb
+FROM host_topics
+UNION ALL
+SELECT NULL::VARCHAR, url_surtkey, crawl, fetch_time, gneissweb_technology, gneissweb_science,
+       gneissweb_education, gneissweb_medical, NULL::BOOLEAN
+FROM capture_topics
+"""

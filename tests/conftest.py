@@ -25,3 +25,8 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_tiny(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
