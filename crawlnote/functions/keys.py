@@ -36,8 +36,7 @@ def host_key(host) -> Column:
     h = F.lower(_col(host))
     h = F.regexp_replace(h, r"^\.+|\.+$", "")
     h = F.regexp_replace(h, r"^www\.(?=.*\.)", "")
-    key = F.array_join(F.reverse(F.split(h, r"\.")), ",")
-    return F.when(h != "", key)
+    return F.nullif(F.array_join(F.reverse(F.split(h, r"\.")), ","), F.lit(""))
 
 
 def scheme(url) -> Column:
@@ -98,26 +97,16 @@ def url_key(url) -> Column:
     A URL without a scheme is read as host and path.  NULL for an empty host.
     """
     u = _col(url)
-    sch = scheme(u)
-    rest = F.regexp_replace(u, _SCHEME, "")
-    netloc = F.regexp_extract(rest, r"^([^/?#]*)", 1)
-    pathq = F.regexp_extract(rest, r"^[^/?#]*([^#]*)", 1)
-    hostport = F.regexp_replace(netloc, r"^.*@", "")
+    parts = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*)://)?([^/?#]*)([^#]*)"
+    sch = F.lower(F.regexp_extract(u, parts, 1))
+    hostport = F.regexp_replace(F.regexp_extract(u, parts, 2), r"^.*@", "")
+    path = F.regexp_replace(F.regexp_extract(u, parts, 3), r"^(?!/)", "/")
     host = F.regexp_extract(hostport, r"^([^:]*)", 1)
     port = F.regexp_extract(hostport, r":([^:]*)$", 1)
-    default_port = (
-        (port == "")
-        | ((sch == "http") & (port == "80"))
-        | ((sch == "https") & (port == "443"))
-    )
-    port_part = F.when(default_port, F.lit("")).otherwise(F.concat(F.lit(":"), port))
-    path = (
-        F.when(pathq == "", F.lit("/"))
-        .when(pathq.startswith("?"), F.concat(F.lit("/"), pathq))
-        .otherwise(pathq)
-    )
-    hk = host_key(host)
-    return F.when(hk.isNotNull(), F.concat(hk, port_part, F.lit(")"), path))
+    scheme_port = F.concat(sch, F.lit(":"), port)
+    port_part = F.when(scheme_port.rlike(r"^(http:80|https:443|[^:]*:)$"), F.lit("")).otherwise(
+        F.concat(F.lit(":"), port))
+    return F.concat(host_key(host), port_part, F.lit(")"), path)
 
 
 def host_of_url_key(key) -> Column:
@@ -187,25 +176,39 @@ def normalize_term(term: str) -> tuple[str, str]:
 
 def normalize_term_col(term) -> Column:
     """Column version of :func:`normalize_term`: a struct of ``key``, ``tld``
-    and ``error``; on error key and tld are NULL and error is true."""
-    t = F.regexp_replace(_col(term), r"\s+$", "")
-    is_key = ~t.contains("/") & ~t.contains(".")
+    and ``error``; on error key and tld are NULL and error is true.
+
+    Every intermediate value is referenced as few times as possible so the
+    generated code stays small; :func:`with_normalized_terms` additionally
+    materializes the key before deriving the TLD.
+    """
+    key, err = _normalized_key(_col(term))
+    return F.struct(key.alias("key"), F.substring_index(key, ",", 1).alias("tld"), err.alias("error"))
+
+
+def _normalized_key(term: Column) -> tuple[Column, Column]:
+    t = F.regexp_replace(term, r"\s+$", "")
+    is_key = ~t.rlike(r"[/.]")
     k1 = F.regexp_replace(t, r",\*$", ",")
-    key_err = k1.contains("*") | k1.contains(",,") | (k1 == "")
-    key_form = F.when(k1.contains(","), k1).otherwise(F.concat(k1, F.lit(",")))
+    key_err = k1.rlike(r"\*|,,|^$")
+    key_form = F.regexp_replace(k1, r"^([^,]*)$", "$1,")
 
     rest = F.regexp_replace(t, _SCHEME, "")
+    has_path = rest.rlike(r"^[^/]*/.")
     host = F.substring_index(rest, "/", 1)
-    path = F.when(rest.contains("/"), F.regexp_extract(rest, r"^[^/]*/(.*)$", 1)).otherwise(F.lit(""))
     wildcard = host.startswith("*.")
-    hk = host_key(F.when(wildcard, F.substring(host, 3, 1 << 30)).otherwise(host))
-    host_form = F.when(wildcard, F.concat(hk, F.lit(","))).otherwise(hk)
-    host_err = (path != "") | hk.isNull() | host_form.contains(",,")
+    hk = host_key(F.regexp_replace(host, r"^\*\.", ""))
+    host_form = F.concat(hk, F.when(wildcard, F.lit(",")).otherwise(F.lit("")))
+    host_err = has_path | F.coalesce(host_form.contains(",,"), F.lit(True))
 
     key = F.when(is_key, F.when(~key_err, key_form)).otherwise(F.when(~host_err, host_form))
     err = F.when(is_key, key_err).otherwise(host_err)
-    return F.struct(
-        key.alias("key"),
-        F.when(~err, F.substring_index(key, ",", 1)).alias("tld"),
-        err.alias("error"),
-    )
+    return key, err
+
+
+def with_normalized_terms(df, term: str = "term"):
+    """Add ``key``, ``tld`` and ``error`` columns for the lookup terms in
+    column ``term`` (the rules of :func:`normalize_term`)."""
+    key, err = _normalized_key(F.col(term))
+    staged = df.select("*", key.alias("key"), err.alias("error"))
+    return staged.select(*[c for c in df.columns], "key", F.substring_index("key", ",", 1).alias("tld"), "error")

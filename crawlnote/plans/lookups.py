@@ -17,7 +17,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlnote.functions.keys import normalize_term, normalize_term_col
+from crawlnote.functions.keys import normalize_term, with_normalized_terms
 from crawlnote.operators.annotate import Annotation, stack_annotations
 from crawlnote.operators.lookup import batch_prefix_lookup as run_batch_lookup
 from crawlnote.operators.lookup import host_lookup, prefix_lookup, subtree_lookup
@@ -114,7 +114,7 @@ def normalize_lookup_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         F.substring_index(k, ",", 1),
     )
     terms = keys.select(F.explode(forms).alias("term")).distinct()
-    return terms.select("term", normalize_term_col("term").alias("n")).select("term", "n.key", "n.tld", "n.error")
+    return with_normalized_terms(terms, "term")
 
 
 _PLACEHOLDER = re.compile(r"\{(arg\d+|argv)\}")
