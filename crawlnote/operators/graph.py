@@ -16,16 +16,26 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlnote.session import ensure_checkpoint_dir
 
-def walk(edges: DataFrame, roots: DataFrame, max_depth: int, skip: Sequence[str] = ()) -> DataFrame:
+
+def walk(edges: DataFrame, roots: DataFrame, max_depth: int, skip: Sequence[str] = (),
+         checkpoint: bool = True) -> DataFrame:
     """Categories reachable from each root within ``max_depth`` levels.
 
     ``edges``: ``wiki, parent, child``; ``roots``: ``wiki, label, category``
     (depth 1).  Returns ``wiki, label, category, depth`` with the shortest
     depth of every reachable ``(wiki, label, category)``.  Categories in
     ``skip`` are never entered at any depth.
+
+    With ``checkpoint`` each round's visited set is checkpointed to the
+    session's checkpoint folder, so later rounds start from stored data
+    instead of re-running every earlier round, and a lost executor only
+    costs the current round.
     """
     skip = list(skip)
+    if checkpoint:
+        ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select("wiki", "parent", "child").distinct()
     if skip:
         e = e.where(~F.col("child").isin(*skip))
@@ -39,6 +49,9 @@ def walk(edges: DataFrame, roots: DataFrame, max_depth: int, skip: Sequence[str]
             "wiki", "label", F.col("child").alias("category")).distinct()
         frontier = step.join(visited, ["wiki", "label", "category"], "left_anti")
         visited = visited.unionByName(frontier.withColumn("depth", F.lit(depth)))
+        if checkpoint and depth < max_depth:
+            visited = visited.checkpoint()
+            frontier = visited.where(F.col("depth") == depth).drop("depth")
     return visited
 
 

@@ -9,9 +9,7 @@ predicate prunes partitions when the index is stored partitioned by crawl.
 
 from __future__ import annotations
 
-import os
 import re
-import sys
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +19,7 @@ from crawlnote.functions.keys import normalize_term, with_normalized_terms
 from crawlnote.operators.annotate import Annotation, stack_annotations
 from crawlnote.operators.lookup import batch_prefix_lookup as run_batch_lookup
 from crawlnote.operators.lookup import host_lookup, prefix_lookup, subtree_lookup
+from crawlnote.plans.annotate import bind_where
 from crawlnote.plans.abuse import ABUSE_FLAGS, build_abuse_flags
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, url_index
 from crawlnote.plans.scores import build_page_scores, build_page_scores_by_key
@@ -117,42 +116,32 @@ def normalize_lookup_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_normalized_terms(terms, "term")
 
 
-_PLACEHOLDER = re.compile(r"\{(arg\d+|argv)\}")
-
-
 def free_sql_action(spark: SparkSession, data_dir: str,
                     sql: str = ("SELECT surt_host_name, crawl, hcrank10, webgraph_outdegree, webgraph_indegree "
-                                "FROM joined WHERE surt_host_name LIKE {argv} || '%' "
+                                "FROM joined WHERE surt_host_name LIKE '{argv}%' "
                                 "ORDER BY hcrank10 DESC NULLS LAST, surt_host_name, crawl"),
                     args: Sequence[str] = ("com,example",), annotations: Sequence[Annotation] | None = None,
                     limit: int = 0, view: str = "joined") -> DataFrame:
     """Run user SQL over the view ``joined`` (index plus annotations).
 
-    ``{argv}`` is the first argument and ``{argN}`` the N-th, bound as SQL
-    parameters (never pasted into the text).  A positive ``limit`` replaces a
-    trailing ``LIMIT n`` of the SQL.  Without annotations, link degrees are
+    ``{argv}`` is the first argument and ``{argN}`` the N-th; they are bound
+    as SQL parameters (never pasted into the text), also where they sit
+    inside a quoted literal such as ``'{argv}%'``.  A positive ``limit``
+    replaces a trailing ``LIMIT n``.  Without annotations, link degrees are
     joined on host and crawl.
     """
     idx = host_index(spark, data_dir)
     if annotations is None:
         annotations = [Annotation(read_table(spark, data_dir, "web_graph"), ["surt_host_name", "crawl"],
                                   ["webgraph_outdegree", "webgraph_indegree"])]
-    joined = stack_annotations(idx, annotations)
-    joined.createOrReplaceTempView(view)
-    params = {}
-
-    def bind(m):
-        name = m.group(1)
-        idx_ = 0 if name == "argv" else int(name[3:]) - 1
-        if idx_ >= len(args):
-            raise ValueError(f"the SQL needs argument {name}, only {len(args)} given")
-        params[f"p_{name}"] = args[idx_]
-        return f":p_{name}"
-
-    text = _PLACEHOLDER.sub(bind, sql)
+    stack_annotations(idx, annotations).createOrReplaceTempView(view)
+    params = {f"arg{i + 1}": a for i, a in enumerate(args)}
+    if args:
+        params["argv"] = args[0]
+    text = bind_where(sql, {k: k for k in params})
     if limit:
         text = re.sub(r"(?i)\s+LIMIT\s+\d+\s*;?\s*$", "", text).rstrip().rstrip(";") + f"\nLIMIT {int(limit)}"
-    return spark.sql(text, args=params)
+    return spark.sql(text, args={k: v for k, v in params.items() if f":{k}" in text})
 
 
 def medical_hosts_in_crawl(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL,
@@ -309,6 +298,12 @@ ORDER BY r.rank, h.surt_host_name, h.crawl
 LIMIT 100
 """
 
+HOST_PREFIX_FREE_SQL = """
+SELECT h.surt_host_name, h.crawl, h.hcrank10, g.webgraph_outdegree, g.webgraph_indegree
+FROM host_index h LEFT JOIN web_graph g ON h.surt_host_name = g.surt_host_name AND h.crawl = g.crawl
+WHERE h.surt_host_name LIKE 'com,example%'
+"""
+
 CAPTURES_PER_DOMAIN_SQL = """
 SELECT crawl, url_host_registered_domain, count(*)::BIGINT AS captures,
        count(DISTINCT url_surtkey)::BIGINT AS urls,
