@@ -70,15 +70,19 @@ def batch_prefix_lookup(
     limit: int = 100,
     key_col: str = "surt_host_name",
     tld_col: str = "url_host_tld",
+    annotate=None,
 ) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Answer many prefix lookups with one scan of ``df``.
 
     Each term's normalized key is matched as a prefix of ``key_col`` through
     an equi-join on ``substring(key, 1, len(term_key))``: every row is
     expanded once per distinct key length among the terms and probed against
-    the (small, broadcast) term table, so the index is read once and never
+    the term table, which is the caller's term list (its size is the number of
+    terms given, so it is broadcast), and the index is read once and never
     compared pairwise.  Per term, rows are ordered by ``order_by`` and the
-    first ``limit`` kept (0 keeps all); Spark's window group limit keeps only
+    first ``limit`` kept (0 keeps all), after ``annotate`` (a function of the
+    tagged rows, such as an annotation join) is applied; Spark's window group
+    limit keeps only
     ``limit`` rows per term and task before the shuffle, so a term matching a
     huge share of the index does not pile its rows into one task.
 
@@ -102,7 +106,17 @@ def batch_prefix_lookup(
     if tld_col in df.columns:
         joined = joined.where(F.col(tld_col) == F.col("term_tld"))
     out = joined.drop("__len", "__prefix", "term_key", "term_tld", "term_len")
-    if limit:
-        w = Window.partitionBy("term").orderBy(*order_by)
-        out = out.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= limit).drop("__rn")
-    return out, bad
+    if annotate is not None:
+        out = annotate(out)
+    return top_per_term(out, order_by, limit), bad
+
+
+def top_per_term(df: DataFrame, order_by: Sequence, limit: int, term_col: str = "term") -> DataFrame:
+    """The first ``limit`` rows of each term in ``order_by`` order (0 keeps
+    all).  ``row_number() <= limit`` is planned with a partial window group
+    limit before the shuffle, so each task sends at most ``limit`` rows per
+    term."""
+    if not limit:
+        return df
+    w = Window.partitionBy(term_col).orderBy(*order_by)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= limit).drop("__rn")

@@ -83,8 +83,9 @@ def batch_prefix_lookup(spark: SparkSession, data_dir: str, terms: Sequence[str]
     that fail normalization are reported on stderr and give no rows.
     """
     order = [F.desc_nulls_last("hcrank10"), F.asc("surt_host_name"), F.asc("crawl")]
-    rows, _bad = run_batch_lookup(spark, host_index(spark, data_dir), terms, order, limit)
-    out = _with_degrees(spark, data_dir, rows).select("term", *LOOKUP_COLUMNS)
+    rows, _bad = run_batch_lookup(spark, host_index(spark, data_dir), terms, order, limit,
+                                  annotate=lambda df: _with_degrees(spark, data_dir, df))
+    out = rows.select("term", *LOOKUP_COLUMNS)
     if output:
         write_csv_per_term(out, output)
     return out
@@ -298,6 +299,17 @@ ORDER BY r.rank, h.surt_host_name, h.crawl
 LIMIT 100
 """
 
+BATCH_PREFIX_SQL = """
+WITH terms(term, k, tld) AS (VALUES ('example.com', 'com,example', 'com'), ('com,example,*', 'com,example,', 'com'),
+                                    ('org', 'org,', 'org'), ('*.example.com', 'com,example,', 'com')),
+     j AS (SELECT t.term, h.surt_host_name, h.crawl, h.hcrank10, g.webgraph_outdegree, g.webgraph_indegree,
+                  row_number() OVER (PARTITION BY t.term
+                                     ORDER BY h.hcrank10 DESC NULLS LAST, h.surt_host_name, h.crawl) AS rn
+           FROM host_index h JOIN terms t ON starts_with(h.surt_host_name, t.k) AND h.url_host_tld = t.tld
+           LEFT JOIN web_graph g ON h.surt_host_name = g.surt_host_name AND h.crawl = g.crawl)
+SELECT term, surt_host_name, crawl, hcrank10, webgraph_outdegree, webgraph_indegree FROM j WHERE rn <= 100
+"""
+
 HOST_PREFIX_FREE_SQL = """
 SELECT h.surt_host_name, h.crawl, h.hcrank10, g.webgraph_outdegree, g.webgraph_indegree
 FROM host_index h LEFT JOIN web_graph g ON h.surt_host_name = g.surt_host_name AND h.crawl = g.crawl
