@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import host_key
+from crawlnote.session import scratch_dir
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, url_index
 from crawlnote.sources.feeds import feed_hosts as parse_feed_hosts
 from crawlnote.sources.feeds import feed_label
@@ -48,20 +49,25 @@ def abuse_annotation(list_lines: DataFrame, feeds: Sequence[str] = ABUSE_FEEDS)
     return out.where(F.col("surt_host_name").isNotNull())
 
 
+def abuse_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The abuse annotation as a lazy plan over the feed lines."""
+    return abuse_annotation(read_table(spark, data_dir, "list_lines"))
+
+
 def build_abuse_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The abuse annotation; with ``output`` it is written sorted by host key
-    and the true count of each flag is printed."""
-    ann = abuse_annotation(read_table(spark, data_dir, "list_lines"))
-    if output:
-        write_sorted_annotation(ann, output, "surt_host_name")
-        ann = spark.read.parquet(output)
-        report_true_counts(ann, ABUSE_FLAGS)
+    """Build the abuse annotation: write it as Parquet sorted by host key
+    (into ``output``, or a new folder under the checkpoint folder), print the
+    true count of each flag, and return the written table."""
+    path = output or scratch_dir(spark, "abuse-flags")
+    write_sorted_annotation(abuse_flags(spark, data_dir), path, "surt_host_name")
+    ann = spark.read.parquet(path)
+    report_true_counts(ann, ABUSE_FLAGS)
     return ann
 
 
 def abuse_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts flagged by each feed, plus the overlap of the two malware feeds."""
-    ann = build_abuse_flags(spark, data_dir)
+    ann = abuse_flags(spark, data_dir)
     both = "abuse_urlhaus_malware&abuse_ut1_malware"
     counts = ann.agg(
         *[F.count_if(F.col(c)).alias(c) for c in ABUSE_FLAGS],
@@ -73,7 +79,7 @@ def abuse_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged_index_rows(spark, data_dir, crawl, flags, output):
-    ann = build_abuse_flags(spark, data_dir)
+    ann = abuse_flags(spark, data_dir)
     idx = host_index(spark, data_dir).where(F.col("crawl") == F.lit(crawl))
     joined = annotate_index(idx, ann, "surt_host_name", flags)
     cond = F.col(flags[0]) | F.col(flags[1])
@@ -102,7 +108,7 @@ def flagged_captures_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     index never reaches the join as raw rows; only the per-domain counts are
     joined to the annotation.
     """
-    ann = build_abuse_flags(spark, data_dir)
+    ann = abuse_flags(spark, data_dir)
     per_domain = url_index(spark, data_dir).groupBy("crawl", "url_host_registered_domain").agg(
         F.count(F.lit(1)).alias("n"))
     ann_flags = ann.groupBy("domain").agg(*[F.bool_or(c).alias(c) for c in ABUSE_FLAGS])
@@ -116,8 +122,6 @@ def flagged_captures_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_annotation_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the abuse annotation range-split and sorted by host key, and read
     it back.  Rerunning replaces the output."""
-    from crawlnote.session import scratch_dir
-
     path = output or scratch_dir(spark, "abuse-sorted")
     ann = abuse_annotation(read_table(spark, data_dir, "list_lines"))
     write_sorted_annotation(ann, path, "surt_host_name")

@@ -20,9 +20,9 @@ from crawlnote.operators.annotate import Annotation, stack_annotations
 from crawlnote.operators.lookup import batch_prefix_lookup as run_batch_lookup
 from crawlnote.operators.lookup import host_lookup, prefix_lookup, subtree_lookup
 from crawlnote.plans.annotate import bind_where
-from crawlnote.plans.abuse import ABUSE_FLAGS, build_abuse_flags
+from crawlnote.plans.abuse import ABUSE_FLAGS, abuse_flags
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, url_index
-from crawlnote.plans.scores import build_page_scores, build_page_scores_by_key
+from crawlnote.plans.scores import page_scores, page_scores_keyed
 from crawlnote.sources.feeds import ranking_list
 from crawlnote.sources.sinks import csv_options, write_csv
 from crawlnote.sources.tables import read_table
@@ -191,13 +191,13 @@ def stacked_annotations_top_k(spark: SparkSession, data_dir: str, crawl: str = D
     abuse flags stacked on, top ``k`` by in-degree."""
     idx = host_index(spark, data_dir).where(F.col("crawl") == F.lit(crawl))
     topics = read_table(spark, data_dir, "host_topics").distinct()
-    abuse = build_abuse_flags(spark, data_dir).groupBy("surt_host_name").agg(
+    abuse = abuse_flags(spark, data_dir).groupBy("surt_host_name").agg(
         *[F.bool_or(c).alias(c) for c in ABUSE_FLAGS])
     steps = [
         Annotation(read_table(spark, data_dir, "web_graph"), ["surt_host_name", "crawl"],
                    ["webgraph_outdegree", "webgraph_indegree"]),
         Annotation(topics, ["surt_host_name", "crawl"], ["gneissweb_medical"]),
-        Annotation(build_page_scores_by_key(spark, data_dir), "surt_host_name", ["fineweb_edu_avg_score"]),
+        Annotation(page_scores_keyed(spark, data_dir), "surt_host_name", ["fineweb_edu_avg_score"]),
         Annotation(abuse, "surt_host_name", ["abuse_urlhaus_malware", "abuse_ut1_phishing"]),
     ]
     joined = stack_annotations(idx, steps)
@@ -222,8 +222,8 @@ def annotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("g", F.lit(True))
     topics = read_table(spark, data_dir, "host_topics").select("surt_host_name", "crawl").distinct() \
         .withColumn("t", F.lit(True))
-    pages = build_page_scores(spark, data_dir).select("surt_host_name").distinct().withColumn("p", F.lit(True))
-    abuse = build_abuse_flags(spark, data_dir).select("surt_host_name").distinct().withColumn("a", F.lit(True))
+    pages = page_scores(spark, data_dir).select("surt_host_name").distinct().withColumn("p", F.lit(True))
+    abuse = abuse_flags(spark, data_dir).select("surt_host_name").distinct().withColumn("a", F.lit(True))
     j = (idx.join(graph, ["surt_host_name", "crawl"], "left")
          .join(topics, ["surt_host_name", "crawl"], "left")
          .join(pages, "surt_host_name", "left")

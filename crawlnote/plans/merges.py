@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.operators.merge import merge
-from crawlnote.plans.abuse import build_abuse_flags
-from crawlnote.plans.scores import build_page_scores
-from crawlnote.plans.tags import build_host_tags
+from crawlnote.plans.abuse import abuse_flags
+from crawlnote.plans.scores import page_scores
+from crawlnote.plans.tags import host_tag_rows
 from crawlnote.session import scratch_dir
 from crawlnote.sources.sinks import write_parquet_counted
 from crawlnote.sources.tables import read_table
@@ -78,7 +78,7 @@ def merge_cross(spark: SparkSession, data_dir: str, output: str | None = None) -
 def merge_annotations_outer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Full outer merge of page scores, host tags and abuse flags on host
     key; clashing ``domain`` columns become ``domain``, ``domain_1``, ``domain_2``."""
-    ins = [build_page_scores(spark, data_dir), build_host_tags(spark, data_dir), build_abuse_flags(spark, data_dir)]
+    ins = [page_scores(spark, data_dir), host_tag_rows(spark, data_dir), abuse_flags(spark, data_dir)]
     return write_merge(spark, merge(ins, ["surt_host_name"], "outer"), output, "merge-annotations-outer")
 
 

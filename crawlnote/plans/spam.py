@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import host_key
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index
+from crawlnote.session import scratch_dir
 from crawlnote.sources.sinks import write_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
@@ -66,20 +67,24 @@ def spam_annotation(expanded: DataFrame) -> DataFrame:
         *[F.bool_or(F.col("feed") == F.lit(f)).alias(f) for f in SPAM_FEEDS])
 
 
+def spam_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spam annotation as a lazy plan."""
+    return spam_annotation(expand_regex_blocklist(spark, data_dir))
+
+
 def build_spam_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The spam annotation; with ``output`` written sorted by host key."""
-    ann = spam_annotation(expand_regex_blocklist(spark, data_dir))
-    if output:
-        write_sorted_annotation(ann, output, "surt_host_name")
-        return spark.read.parquet(output)
-    return ann
+    """Build the spam annotation, written sorted by host key (into ``output``,
+    or a new folder under the checkpoint folder)."""
+    path = output or scratch_dir(spark, "spam-flags")
+    write_sorted_annotation(spam_flags(spark, data_dir), path, "surt_host_name")
+    return spark.read.parquet(path)
 
 
 def shortener_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL,
                     output: str | None = None) -> DataFrame:
     """Index rows of one crawl whose host is a URL shortener."""
     idx = host_index(spark, data_dir).where(F.col("crawl") == F.lit(crawl))
-    joined = annotate_index(idx, build_spam_flags(spark, data_dir), "surt_host_name", ["wikipedia_shortener"])
+    joined = annotate_index(idx, spam_flags(spark, data_dir), "surt_host_name", ["wikipedia_shortener"])
     out = joined.where(F.col("wikipedia_shortener")).select("surt_host_name", "crawl", "wikipedia_shortener")
     if output:
         write_csv(out, output)
@@ -94,7 +99,7 @@ def spam_ranked_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_C
     graph = read_table(spark, data_dir, "web_graph")
     step1 = annotate_index(idx, graph, ["surt_host_name", "crawl"], ["webgraph_outdegree", "webgraph_indegree"],
                            join_type="inner")
-    step2 = annotate_index(step1, build_spam_flags(spark, data_dir), "surt_host_name", ["wikipedia_spam"])
+    step2 = annotate_index(step1, spam_flags(spark, data_dir), "surt_host_name", ["wikipedia_spam"])
     out = step2.where(F.col("wikipedia_spam") & (F.col("hcrank10") > 5) & (F.col("crawl") == F.lit(crawl))).select(
         "surt_host_name", "crawl", "wikipedia_spam", "hcrank10", "webgraph_outdegree", "webgraph_indegree")
     if output:

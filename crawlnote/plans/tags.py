@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crawlnote.functions.keys import host_key, url_key
 from crawlnote.functions.text import category_label, tag_label
 from crawlnote.plans.common import annotate_index, host_index, url_index
+from crawlnote.session import scratch_dir
 from crawlnote.sources.sinks import write_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
@@ -57,27 +58,34 @@ def _tag_bodies(spark, data_dir):
     return read_table(spark, data_dir, "source_pages").where(F.col("list_id") == "slashtag")
 
 
+def url_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL-tag annotation as a lazy plan."""
+    return url_tags(_tag_bodies(spark, data_dir))
+
+
+def host_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host-tag annotation as a lazy plan."""
+    return host_tags(url_tag_rows(spark, data_dir))
+
+
 def build_url_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The URL-tag annotation; with ``output`` written sorted by host key."""
-    ann = url_tags(_tag_bodies(spark, data_dir))
-    if output:
-        write_sorted_annotation(ann, output, "surt_host_name")
-        return spark.read.parquet(output)
-    return ann
+    """Build the URL-tag annotation, written sorted by host key (into
+    ``output``, or a new folder under the checkpoint folder)."""
+    path = output or scratch_dir(spark, "url-tags")
+    write_sorted_annotation(url_tag_rows(spark, data_dir), path, "surt_host_name")
+    return spark.read.parquet(path)
 
 
 def build_host_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The host-tag annotation; with ``output`` written sorted by host key."""
-    ann = host_tags(build_url_tags(spark, data_dir))
-    if output:
-        write_sorted_annotation(ann, output, "surt_host_name")
-        return spark.read.parquet(output)
-    return ann
+    """Build the host-tag annotation, written sorted by host key."""
+    path = output or scratch_dir(spark, "host-tags")
+    write_sorted_annotation(host_tag_rows(spark, data_dir), path, "surt_host_name")
+    return spark.read.parquet(path)
 
 
 def multi_tag_hosts(spark: SparkSession, data_dir: str, k: int = 50, output: str | None = None) -> DataFrame:
     """Up to ``k`` index rows whose host carries more than one tag."""
-    joined = annotate_index(host_index(spark, data_dir), build_host_tags(spark, data_dir), "surt_host_name",
+    joined = annotate_index(host_index(spark, data_dir), host_tag_rows(spark, data_dir), "surt_host_name",
                             ["domain", "categories"])
     out = joined.where(F.size(F.coalesce(F.col("categories"), F.array())) > 1).select(
         "surt_host_name", "domain", "categories").limit(k)
@@ -88,7 +96,7 @@ def multi_tag_hosts(spark: SparkSession, data_dir: str, k: int = 50, output: str
 
 def tagged_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Captures of tagged URLs with each capture's tag list."""
-    joined = annotate_index(url_index(spark, data_dir), build_url_tags(spark, data_dir),
+    joined = annotate_index(url_index(spark, data_dir), url_tag_rows(spark, data_dir),
                             {"left": ["url_surtkey"], "right": ["surt_url_key"]}, ["url", "categories"])
     out = joined.where(F.col("categories").isNotNull()).select("url_surtkey", "crawl", "fetch_time", "url", "categories")
     if output:

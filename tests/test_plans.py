@@ -39,13 +39,13 @@ def test_crawl_partition_pruned(spark, sf_small):
 
 
 def test_column_pruning(spark, sf_small):
-    text = formatted(scores.build_page_scores(spark, sf_small))
+    text = formatted(scores.page_scores(spark, sf_small))
     assert "ReadSchema: struct<metadata:struct<url:string,language_score:double>,score:int>" in text
 
 
 def test_no_python_in_key_derivation(spark, sf_small):
-    for df in (directory.build_directory(spark, sf_small), abuse.build_abuse_flags(spark, sf_small),
-               scores.build_page_scores_by_key(spark, sf_small), lookups.normalize_lookup_terms(spark, sf_small)):
+    for df in (directory.directory_rows(spark, sf_small), abuse.abuse_flags(spark, sf_small),
+               scores.page_scores_keyed(spark, sf_small), lookups.normalize_lookup_terms(spark, sf_small)):
         text = formatted(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
