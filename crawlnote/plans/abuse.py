@@ -18,7 +18,7 @@ from crawlnote.session import scratch_dir
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, url_index
 from crawlnote.sources.feeds import feed_hosts as parse_feed_hosts
 from crawlnote.sources.feeds import feed_label
-from crawlnote.sources.sinks import report_true_counts, write_csv, write_sorted_annotation
+from crawlnote.sources.sinks import flag_counts, print_counts, write_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
 # Flag of each abuse feed, in column order.
@@ -59,10 +59,10 @@ def build_abuse_flags(spark: SparkSession, data_dir: str, output: str | None = N
     (into ``output``, or a new folder under the checkpoint folder), print the
     true count of each flag, and return the written table."""
     path = output or scratch_dir(spark, "abuse-flags")
-    write_sorted_annotation(abuse_flags(spark, data_dir), path, "surt_host_name")
-    ann = spark.read.parquet(path)
-    report_true_counts(ann, ABUSE_FLAGS)
-    return ann
+    counts = write_sorted_annotation(abuse_flags(spark, data_dir), path, "surt_host_name",
+                                     metrics=flag_counts(ABUSE_FLAGS))
+    print_counts(counts)
+    return spark.read.parquet(path)
 
 
 def abuse_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,18 +74,34 @@ def write_parquet_counted(df: DataFrame, path: str, mode: str = "overwrite", rep
 
 
 def write_sorted_annotation(df: DataFrame, path: str, key: Sequence[str] | str = "surt_host_name",
-                            partitions: int | None = None, mode: str = "overwrite") -> None:
+                            partitions: int | None = None, mode: str = "overwrite",
+                            metrics: dict | None = None) -> dict:
     """Write ``df`` as Parquet range-split and sorted by ``key``.
 
     ``repartitionByRange`` samples the key to pick split points, so files
     cover disjoint, balanced key ranges; rows are then sorted within each
-    file.  ``mode='overwrite'`` replaces an earlier output.
+    file.  ``mode='overwrite'`` replaces an earlier output.  ``metrics``
+    (name to aggregate column) are computed during the write itself as
+    observed metrics and returned, with ``rows`` always included.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [F.col(k) for k in keys]
     parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     out = df.repartitionByRange(int(parts), *cols).sortWithinPartitions(*cols)
-    out.write.mode(mode).parquet(path)
+    obs = Observation("annotation")
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(n) for n, c in (metrics or {}).items()]
+    out.observe(obs, *aggs).write.mode(mode).parquet(path)
+    return dict(obs.get)
+
+
+def flag_counts(columns: Sequence[str]) -> dict:
+    """Observed-metric aggregates counting the true values of each flag."""
+    return {c: F.count_if(F.col(f"`{c}`")) for c in columns}
+
+
+def print_counts(counts: dict, label: str = "") -> None:
+    for name, n in counts.items():
+        print(f"{label}{name}: {n}", file=sys.stderr)
 
 
 def export_json_lines(df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "overwrite") -> None:
