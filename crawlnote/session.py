@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every crawlnote job relies on.  AQE re-plans joins at run time
 # (broadcasting small annotation sides, coalescing tiny shuffle partitions,
-# splitting skewed partitions of hot registered domains).
+# splitting skewed partitions of hot registered domains).  Shuffle and scan
+# partitions target a few hundred MB each, which keeps tasks in executor
+# memory on index-sized inputs; AQE merges them back for small inputs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",

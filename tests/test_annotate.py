@@ -82,3 +82,24 @@ def test_bind_where():
     names = {"argv": "argv", "tld": "tld", "arg1": "arg1"}
     assert annotate.bind_where("k LIKE '{argv}%'{and_tld}", names) == "k LIKE (:argv || '%') AND url_host_tld = :tld"
     assert annotate.bind_where("a = '{arg1}' AND b = 'x'", names) == "a = (:arg1) AND b = 'x'"
+
+
+def test_command_line_splits_configs_and_arguments():
+    from crawlnote.__main__ import split_arguments
+    assert split_arguments(["l.yaml", "j.yml", "a.yaml", "commoncrawl.org", "x.json"]) == (
+        ["l.yaml", "j.yml", "a.yaml"], ["commoncrawl.org", "x.json"])
+
+
+def test_command_line_run(spark, workdir):
+    import glob
+
+    from crawlnote.__main__ import main
+    out = os.path.join(workdir, "results")
+    left = os.path.join(workdir, "left.yaml")
+    with open(left, "w", encoding="utf-8") as fh:
+        fh.write("table:\n  local: ./host_index/\n")
+    assert main([left, os.path.join(EXAMPLES, "join_web_graph.yaml"),
+                 os.path.join(EXAMPLES, "action_surt_host_name.yaml"), "www.example.com",
+                 "--output", out, "--base-dir", workdir]) == 0
+    parts = glob.glob(os.path.join(out, "com,example.csv", "part-*.csv"))
+    assert parts and open(parts[0], encoding="utf-8").readline().startswith("surt_host_name,crawl,hcrank10")
