@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import host_key
 from crawlnote.session import scratch_dir
-from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, url_index
+from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, url_index
 from crawlnote.sources.feeds import feed_hosts as parse_feed_hosts
 from crawlnote.sources.feeds import feed_label
 from crawlnote.sources.sinks import flag_counts, print_counts, write_csv, write_sorted_annotation
@@ -136,3 +136,73 @@ def host_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.regexp_replace(F.col("line"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
     vals = lines.select(v.alias("value")).where(F.col("value") != "").distinct()
     return vals.select("value", host_key("value").alias("surt_host_name"))
+
+
+# Reference SQL (DuckDB dialect, tables as views).  Each CSV line is split
+# into fields with one pattern and unquoted; hosts follow the same rules as
+# the job (scheme required, userinfo and port dropped, outer dots trimmed).
+def _sql_hostname(u: str) -> str:
+    netloc = f"regexp_extract({u}, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)"
+    host = f"trim(lower(regexp_extract(regexp_replace({netloc}, '^.*@', ''), '^([^:]*)', 1)), '.')"
+    ok = f"regexp_matches({u}, '^[A-Za-z][A-Za-z0-9+.\\-]*://') AND NOT regexp_matches({u}, '^\\s|\\s$')"
+    return f"CASE WHEN {ok} THEN NULLIF({host}, '') END"
+
+
+_FIELDS = ("list_transform(regexp_extract_all(line, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), lambda x: "
+           "CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+           "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
+
+FEED_HOSTS_SQL = f"""
+WITH f AS (SELECT feed, file, line_no, line, {_FIELDS} AS fields FROM list_lines),
+     hdr AS (SELECT file, list_position(fields, 'url') AS idx FROM f WHERE feed = 'phishtank' AND line_no = 1),
+     hosts AS (
+       SELECT feed, {_sql_hostname('fields[3]')} AS host FROM f
+       WHERE feed = 'urlhaus' AND len(fields) >= 3 AND NOT starts_with(fields[1], '#')
+       UNION ALL
+       SELECT f.feed, {_sql_hostname('f.fields[h.idx]')} FROM f JOIN hdr h ON f.file = h.file
+       WHERE f.feed = 'phishtank' AND f.line_no > 1 AND f.line <> '' AND h.idx > 0 AND len(f.fields) >= h.idx
+       UNION ALL
+       SELECT feed, CASE WHEN v <> '' AND NOT starts_with(v, '#') AND contains(trim(lower(v), '.'), '.')
+                         THEN trim(lower(v), '.') END
+       FROM (SELECT feed, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS v FROM list_lines
+             WHERE starts_with(feed, 'ut1/')))
+SELECT DISTINCT feed, host FROM hosts WHERE host IS NOT NULL AND host <> ''
+"""
+
+_LABEL = ("CASE WHEN feed = 'urlhaus' THEN 'urlhaus_malware' WHEN feed = 'phishtank' THEN 'phishtank_phishing' "
+          "ELSE 'ut1_' || substr(feed, 5) END")
+
+ABUSE_FLAGS_SQL = f"""
+WITH h AS ({FEED_HOSTS_SQL}),
+     g AS (SELECT host, {", ".join(f"bool_or({_LABEL} = '{f}') AS abuse_{f}" for f in ABUSE_FEEDS)}
+           FROM h GROUP BY host)
+SELECT {sql_host_key('host')} AS surt_host_name, host AS domain, {", ".join(ABUSE_FLAGS)}
+FROM g WHERE {sql_host_key('host')} IS NOT NULL
+"""
+
+MALWARE_HOSTS_SQL = f"""
+SELECT i.surt_host_name, i.crawl, a.abuse_urlhaus_malware, a.abuse_ut1_malware
+FROM host_index i JOIN ({ABUSE_FLAGS_SQL}) a ON i.surt_host_name = a.surt_host_name
+WHERE i.crawl = '{DEFAULT_CRAWL}' AND (a.abuse_urlhaus_malware OR a.abuse_ut1_malware)
+"""
+
+PHISHING_HOSTS_SQL = f"""
+SELECT i.surt_host_name, i.crawl, a.abuse_phishtank_phishing, a.abuse_ut1_phishing
+FROM host_index i JOIN ({ABUSE_FLAGS_SQL}) a ON i.surt_host_name = a.surt_host_name
+WHERE i.crawl = '{DEFAULT_CRAWL}' AND (a.abuse_phishtank_phishing OR a.abuse_ut1_phishing)
+"""
+
+ABUSE_COVERAGE_SQL = f"""
+WITH a AS ({ABUSE_FLAGS_SQL})
+{" UNION ALL ".join(f"SELECT '{c}' AS measure, count_if({c})::BIGINT AS hosts FROM a" for c in ABUSE_FLAGS)}
+UNION ALL SELECT 'abuse_urlhaus_malware&abuse_ut1_malware', count_if(abuse_urlhaus_malware AND abuse_ut1_malware)::BIGINT
+FROM a
+"""
+
+FLAGGED_CAPTURES_SQL = f"""
+WITH a AS ({ABUSE_FLAGS_SQL}),
+     j AS (SELECT u.crawl, {", ".join(f"coalesce(a.{c}, false) AS {c}" for c in ABUSE_FLAGS)}
+           FROM url_index u LEFT JOIN a ON u.url_host_registered_domain = a.domain),
+     c AS (SELECT DISTINCT crawl FROM url_index)
+{" UNION ALL ".join(f"SELECT c.crawl, '{f}' AS flag, (SELECT count(*) FROM j WHERE j.crawl = c.crawl AND j.{f})::BIGINT AS captures FROM c" for f in ABUSE_FLAGS)}
+"""

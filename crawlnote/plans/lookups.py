@@ -20,9 +20,9 @@ from crawlnote.operators.annotate import Annotation, stack_annotations
 from crawlnote.operators.lookup import batch_prefix_lookup as run_batch_lookup
 from crawlnote.operators.lookup import host_lookup, prefix_lookup, subtree_lookup
 from crawlnote.plans.annotate import bind_where
-from crawlnote.plans.abuse import ABUSE_FLAGS, abuse_flags
+from crawlnote.plans.abuse import ABUSE_FLAGS, ABUSE_FLAGS_SQL, abuse_flags
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, url_index
-from crawlnote.plans.scores import page_scores, page_scores_keyed
+from crawlnote.plans.scores import PAGE_SCORES_BY_KEY_SQL, PAGE_SCORES_SQL, page_scores, page_scores_keyed
 from crawlnote.sources.feeds import ranking_list
 from crawlnote.sources.sinks import csv_options, write_csv
 from crawlnote.sources.tables import read_table
@@ -322,3 +322,37 @@ SELECT crawl, url_host_registered_domain, count(*)::BIGINT AS captures,
        count(DISTINCT split_part(url_surtkey, ')', 1))::BIGINT AS hosts
 FROM url_index GROUP BY crawl, url_host_registered_domain
 """
+
+STACKED_TOP_K_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM host_topics),
+     p AS ({PAGE_SCORES_BY_KEY_SQL}),
+     a AS (SELECT surt_host_name, bool_or(abuse_urlhaus_malware) AS abuse_urlhaus_malware,
+                  bool_or(abuse_ut1_phishing) AS abuse_ut1_phishing
+           FROM ({ABUSE_FLAGS_SQL}) GROUP BY surt_host_name)
+SELECT i.surt_host_name, i.crawl, i.hcrank10, g.webgraph_indegree, g.webgraph_outdegree, t.gneissweb_medical,
+       p.fineweb_edu_avg_score, a.abuse_urlhaus_malware, a.abuse_ut1_phishing
+FROM host_index i
+LEFT JOIN web_graph g ON i.surt_host_name = g.surt_host_name AND i.crawl = g.crawl
+LEFT JOIN t ON i.surt_host_name = t.surt_host_name AND i.crawl = t.crawl
+LEFT JOIN p ON i.surt_host_name = p.surt_host_name
+LEFT JOIN a ON i.surt_host_name = a.surt_host_name
+WHERE i.crawl = '{DEFAULT_CRAWL}' AND g.webgraph_indegree IS NOT NULL
+ORDER BY g.webgraph_indegree DESC, i.surt_host_name
+LIMIT 100
+"""
+
+ANNOTATION_COVERAGE_SQL = f"""
+WITH g AS (SELECT DISTINCT surt_host_name, crawl FROM web_graph),
+     t AS (SELECT DISTINCT surt_host_name, crawl FROM host_topics),
+     p AS (SELECT DISTINCT surt_host_name FROM ({PAGE_SCORES_SQL})),
+     a AS (SELECT DISTINCT surt_host_name FROM ({ABUSE_FLAGS_SQL}))
+SELECT i.crawl, count(*)::BIGINT AS index_rows, count(g.surt_host_name)::BIGINT AS with_web_graph,
+       count(t.surt_host_name)::BIGINT AS with_topics, count(p.surt_host_name)::BIGINT AS with_page_scores,
+       count(a.surt_host_name)::BIGINT AS with_abuse
+FROM host_index i
+LEFT JOIN g ON i.surt_host_name = g.surt_host_name AND i.crawl = g.crawl
+LEFT JOIN t ON i.surt_host_name = t.surt_host_name AND i.crawl = t.crawl
+LEFT JOIN p ON i.surt_host_name = p.surt_host_name
+LEFT JOIN a ON i.surt_host_name = a.surt_host_name
+GROUP BY i.crawl
+"""
