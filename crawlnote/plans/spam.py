@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import host_key
-from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index
+from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key
 from crawlnote.session import scratch_dir
 from crawlnote.sources.sinks import write_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
@@ -105,3 +105,46 @@ def spam_ranked_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_C
     if output:
         write_csv(out, output)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+_SQL_ATOM = r"(?:[\p{L}\p{Nd}-]|\\\.)"
+
+EXPAND_SQL = rf"""
+WITH s AS (SELECT feed, file, line_no, regexp_replace(regexp_replace(line, '#.*$', ''), '^\s+|\s+$', '', 'g') AS s
+           FROM list_lines WHERE feed IN ('wikipedia_spam', 'wikipedia_shortener')),
+     t AS (SELECT feed, file, line_no, regexp_replace(replace(s, '\b', ''), '^\(\?:www\\\.\)\?', '') AS t
+           FROM s WHERE s <> ''),
+     p AS (SELECT *, regexp_full_match(t, '{_SQL_ATOM}*(?:\({_SQL_ATOM}+(?:\|{_SQL_ATOM}+)*\))?{_SQL_ATOM}*') AS ok,
+                  contains(t, '(') AS g FROM t),
+     e AS (SELECT feed, file, line_no, ok,
+                  list_distinct(list_filter(list_transform(
+                    CASE WHEN g THEN string_split(regexp_extract(t, '\(([^)]*)\)', 1), '|') ELSE [''] END,
+                    lambda a: lower(replace(split_part(t, '(', 1) || a || CASE WHEN g THEN split_part(t, ')', 2)
+                                                                        ELSE '' END, '\.', '.'))),
+                    lambda d: contains(d, '.'))) AS ds
+           FROM p)
+SELECT feed, file, line_no, unnest(ds) AS domain, true AS expanded FROM e WHERE ok
+UNION ALL
+SELECT feed, file, line_no, NULL AS domain, false AS expanded FROM e WHERE NOT ok
+"""
+
+SPAM_FLAGS_SQL = f"""
+WITH x AS (SELECT feed, {sql_host_key('domain')} AS k FROM ({EXPAND_SQL}) WHERE expanded)
+SELECT k AS surt_host_name, bool_or(feed = 'wikipedia_spam') AS wikipedia_spam,
+       bool_or(feed = 'wikipedia_shortener') AS wikipedia_shortener
+FROM x WHERE k IS NOT NULL GROUP BY k
+"""
+
+SHORTENER_HOSTS_SQL = f"""
+SELECT i.surt_host_name, i.crawl, s.wikipedia_shortener
+FROM host_index i JOIN ({SPAM_FLAGS_SQL}) s ON i.surt_host_name = s.surt_host_name
+WHERE i.crawl = '{DEFAULT_CRAWL}' AND s.wikipedia_shortener
+"""
+
+SPAM_RANKED_SQL = f"""
+SELECT i.surt_host_name, i.crawl, s.wikipedia_spam, i.hcrank10, g.webgraph_outdegree, g.webgraph_indegree
+FROM host_index i JOIN web_graph g ON i.surt_host_name = g.surt_host_name AND i.crawl = g.crawl
+JOIN ({SPAM_FLAGS_SQL}) s ON i.surt_host_name = s.surt_host_name
+WHERE s.wikipedia_spam AND i.hcrank10 > 5 AND i.crawl = '{DEFAULT_CRAWL}'
+"""
