@@ -94,3 +94,14 @@ SELECT NULL::VARCHAR, url_surtkey, crawl, fetch_time, gneissweb_technology, gnei
        gneissweb_education, gneissweb_medical, NULL::BOOLEAN
 FROM capture_topics
 """
+
+SOURCE_FORMAT_SQL = """
+WITH p AS (SELECT file AS path FROM list_lines UNION SELECT page FROM source_pages),
+     q AS (SELECT path, regexp_replace(lower(split_part(path, '?', 1)), '[.](gz|bz2|zst)$', '') AS x FROM p),
+     e AS (SELECT path, x, regexp_extract(x, '[^/]*$') AS last FROM q),
+     f AS (SELECT path, CASE WHEN NOT contains(last, '.') THEN 'parquet'
+                             WHEN regexp_matches(last, '[.](csv|tsv)$') THEN 'csv'
+                             WHEN regexp_matches(last, '[.](json|jsonl|ndjson)$') THEN 'json'
+                             WHEN regexp_matches(last, '[.]parquet$') THEN 'parquet' END AS format FROM e)
+SELECT path, format, format IS NULL AS error FROM f
+"""

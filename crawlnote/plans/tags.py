@@ -114,3 +114,13 @@ def label_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = titles.select(F.lit("category").alias("kind"), F.col("title").alias("name"),
                          category_label("title").alias("label"))
     return tags.unionByName(cats)
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+LABEL_FROM_NAME_SQL = """
+SELECT DISTINCT 'tag' AS kind, k AS name, regexp_extract(k, '[^/]*$') AS label
+FROM (SELECT unnest(json_keys(body)) AS k FROM source_pages WHERE list_id = 'slashtag')
+UNION ALL
+SELECT 'category', title, lower(replace(replace(replace(title, 'Category:', ''), ' websites', ''), ' ', '_'))
+FROM (SELECT DISTINCT title FROM category_members WHERE wiki = 'en' AND ns = 14)
+"""
