@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import host_key
 from crawlnote.session import scratch_dir
-from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, url_index
+from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, sql_hostname, url_index
 from crawlnote.sources.feeds import feed_hosts as parse_feed_hosts
 from crawlnote.sources.feeds import feed_label
 from crawlnote.sources.sinks import flag_counts, print_counts, write_csv, write_sorted_annotation
@@ -141,13 +141,6 @@ def host_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables as views).  Each CSV line is split
 # into fields with one pattern and unquoted; hosts follow the same rules as
 # the job (scheme required, userinfo and port dropped, outer dots trimmed).
-def _sql_hostname(u: str) -> str:
-    netloc = f"regexp_extract({u}, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)"
-    host = f"trim(lower(regexp_extract(regexp_replace({netloc}, '^.*@', ''), '^([^:]*)', 1)), '.')"
-    ok = f"regexp_matches({u}, '^[A-Za-z][A-Za-z0-9+.\\-]*://') AND NOT regexp_matches({u}, '^\\s|\\s$')"
-    return f"CASE WHEN {ok} THEN NULLIF({host}, '') END"
-
-
 _FIELDS = ("list_transform(regexp_extract_all(line, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), lambda x: "
            "CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
            "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
@@ -156,10 +149,10 @@ FEED_HOSTS_SQL = f"""
 WITH f AS (SELECT feed, file, line_no, line, {_FIELDS} AS fields FROM list_lines),
      hdr AS (SELECT file, list_position(fields, 'url') AS idx FROM f WHERE feed = 'phishtank' AND line_no = 1),
      hosts AS (
-       SELECT feed, {_sql_hostname('fields[3]')} AS host FROM f
+       SELECT feed, {sql_hostname('fields[3]')} AS host FROM f
        WHERE feed = 'urlhaus' AND len(fields) >= 3 AND NOT starts_with(fields[1], '#')
        UNION ALL
-       SELECT f.feed, {_sql_hostname('f.fields[h.idx]')} FROM f JOIN hdr h ON f.file = h.file
+       SELECT f.feed, {sql_hostname('f.fields[h.idx]')} FROM f JOIN hdr h ON f.file = h.file
        WHERE f.feed = 'phishtank' AND f.line_no > 1 AND f.line <> '' AND h.idx > 0 AND len(f.fields) >= h.idx
        UNION ALL
        SELECT feed, CASE WHEN v <> '' AND NOT starts_with(v, '#') AND contains(trim(lower(v), '.'), '.')

@@ -37,3 +37,23 @@ def sql_host_key(expr: str) -> str:
     h1 = f"regexp_replace(lower({expr}), '^[.]+|[.]+$', '', 'g')"
     h2 = f"(CASE WHEN {h1} LIKE 'www.%' AND strpos(substr({h1}, 5), '.') > 0 THEN substr({h1}, 5) ELSE {h1} END)"
     return f"(CASE WHEN {h2} = '' THEN NULL ELSE array_to_string(list_reverse(string_split({h2}, '.')), ',') END)"
+
+
+_SQL_SCHEME = "'^[A-Za-z][A-Za-z0-9+.\\-]*://'"
+
+
+def sql_hostname(u: str) -> str:
+    """The URL hostname rule (scheme required, no surrounding blanks,
+    userinfo and port dropped, lower-cased, outer dots trimmed) as SQL text."""
+    netloc = f"regexp_extract({u}, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)"
+    host = f"trim(lower(regexp_extract(regexp_replace({netloc}, '^.*@', ''), '^([^:]*)', 1)), '.')"
+    ok = f"regexp_matches({u}, {_SQL_SCHEME}) AND NOT regexp_matches({u}, '^\\s|\\s$')"
+    return f"(CASE WHEN {ok} THEN NULLIF({host}, '') END)"
+
+
+def sql_site(u: str) -> str:
+    """The site rule (missing scheme read as https://, hostname, leading www.
+    removed, needs a dot) as SQL text."""
+    h = sql_hostname(f"(CASE WHEN contains({u}, '://') THEN {u} ELSE 'https://' || {u} END)")
+    h2 = f"regexp_replace({h}, '^www[.]', '')"
+    return f"(CASE WHEN contains({h2}, '.') THEN {h2} END)"

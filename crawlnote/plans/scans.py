@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import authority, bare_domain, hostname, site
+from crawlnote.plans.common import sql_hostname, sql_site
 from crawlnote.session import scratch_dir
 from crawlnote.sources.scans import (
     data_files,
@@ -105,3 +106,13 @@ WITH p AS (SELECT file AS path FROM list_lines UNION SELECT page FROM source_pag
                              WHEN regexp_matches(last, '[.]parquet$') THEN 'parquet' END AS format FROM e)
 SELECT path, format, format IS NULL AS error FROM f
 """
+
+URL_HOST_VARIANTS_SQL = f"""
+WITH u AS (SELECT DISTINCT url FROM article_sites WHERE url IS NOT NULL),
+     b AS (SELECT url, regexp_replace(regexp_replace(regexp_replace(lower(url), '^\\s+|\\s+$', '', 'g'), '/+$', ''),
+                                     '^www[.]', '') AS bare FROM u)
+SELECT url, CASE WHEN contains(url, '://') THEN regexp_extract(url, '^.*?://([^/]*)', 1) END AS authority,
+       {sql_hostname('url')} AS hostname, {sql_site('url')} AS site,
+       CASE WHEN contains(bare, '.') AND length(bare) > 3 THEN bare END AS bare_domain
+FROM b
+"""
