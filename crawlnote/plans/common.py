@@ -57,3 +57,18 @@ def sql_site(u: str) -> str:
     h = sql_hostname(f"(CASE WHEN contains({u}, '://') THEN {u} ELSE 'https://' || {u} END)")
     h2 = f"regexp_replace({h}, '^www[.]', '')"
     return f"(CASE WHEN contains({h2}, '.') THEN {h2} END)"
+
+
+def sql_url_key(u: str) -> str:
+    """The URL-key rule (host key, non-default port, ``)``, path and query) as
+    SQL text."""
+    sch = f"lower(regexp_extract({u}, '^([A-Za-z][A-Za-z0-9+.\\-]*)://', 1))"
+    rest = f"regexp_replace({u}, '^[A-Za-z][A-Za-z0-9+.\\-]*://', '')"
+    pathq = f"regexp_extract({rest}, '^[^/?#]*([^#]*)', 1)"
+    hostport = f"regexp_replace(regexp_extract({rest}, '^([^/?#]*)', 1), '^.*@', '')"
+    host = f"regexp_extract({hostport}, '^([^:]*)', 1)"
+    port = f"regexp_extract({hostport}, ':([^:]*)$', 1)"
+    port_part = (f"(CASE WHEN {port} = '' OR ({sch} = 'http' AND {port} = '80') "
+                 f"OR ({sch} = 'https' AND {port} = '443') THEN '' ELSE ':' || {port} END)")
+    path = f"(CASE WHEN starts_with({pathq}, '/') THEN {pathq} ELSE '/' || {pathq} END)"
+    return f"({sql_host_key(host)} || {port_part} || ')' || {path})"

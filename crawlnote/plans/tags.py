@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import host_key, url_key
 from crawlnote.functions.text import category_label, tag_label
-from crawlnote.plans.common import annotate_index, host_index, url_index
+from crawlnote.plans.common import annotate_index, host_index, sql_host_key, sql_url_key, url_index
 from crawlnote.session import scratch_dir
 from crawlnote.sources.sinks import write_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
@@ -124,3 +124,28 @@ UNION ALL
 SELECT 'category', title, lower(replace(replace(replace(title, 'Category:', ''), ' websites', ''), ' ', '_'))
 FROM (SELECT DISTINCT title FROM category_members WHERE wiki = 'en' AND ns = 14)
 """
+
+_NETLOC = "lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1))"
+
+URL_TAGS_SQL = f"""
+WITH k AS (SELECT body, unnest(json_keys(body)) AS tag FROM source_pages WHERE list_id = 'slashtag'),
+     u AS (SELECT tag, unnest(from_json(json_extract(body, '$."' || tag || '".urls'), '["VARCHAR"]')) AS url FROM k),
+     r AS (SELECT url, regexp_replace({_NETLOC}, '^www[.]', '') AS domain, regexp_extract(tag, '[^/]*$') AS label
+           FROM u WHERE url IS NOT NULL AND NOT contains(url, '*')),
+     g AS (SELECT url, domain, list_sort(list_distinct(list(label))) AS categories FROM r
+           WHERE domain <> '' AND contains(domain, '.') GROUP BY url, domain)
+SELECT {sql_host_key("regexp_replace(domain, ':[^:]*$', '')")} AS surt_host_name, {sql_url_key('url')} AS surt_url_key,
+       domain, url, categories
+FROM g WHERE {sql_host_key("regexp_replace(domain, ':[^:]*$', '')")} IS NOT NULL
+"""
+
+HOST_TAGS_SQL = f"""
+SELECT surt_host_name, domain, list_sort(list_distinct(list(c))) AS categories
+FROM (SELECT surt_host_name, domain, unnest(categories) AS c FROM ({URL_TAGS_SQL}))
+GROUP BY surt_host_name, domain
+"""
+
+TAGGED_CAPTURES_SQL = f"""
+SELECT u.url_surtkey, u.crawl, u.fetch_time, t.url, t.categories
+FROM url_index u JOIN ({URL_TAGS_SQL}) t ON u.url_surtkey = t.surt_url_key
+"""
