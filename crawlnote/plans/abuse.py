@@ -199,3 +199,9 @@ WITH a AS ({ABUSE_FLAGS_SQL}),
      c AS (SELECT DISTINCT crawl FROM url_index)
 {" UNION ALL ".join(f"SELECT c.crawl, '{f}' AS flag, (SELECT count(*) FROM j WHERE j.crawl = c.crawl AND j.{f})::BIGINT AS captures FROM c" for f in ABUSE_FLAGS)}
 """
+
+HOST_KEYS_SQL = f"""
+WITH v AS (SELECT DISTINCT regexp_replace(line, '^[\\s\\x{{0B}}\\x{{1C}}-\\x{{1F}}\\x{{85}}\\p{{Z}}]+|[\\s\\x{{0B}}\\x{{1C}}-\\x{{1F}}\\x{{85}}\\p{{Z}}]+$', '', 'g') AS value
+           FROM list_lines WHERE feed = 'ifcn' OR starts_with(feed, 'ut1/'))
+SELECT value, {sql_host_key('value')} AS surt_host_name FROM v WHERE value <> ''
+"""

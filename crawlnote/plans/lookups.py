@@ -21,7 +21,7 @@ from crawlnote.operators.lookup import batch_prefix_lookup as run_batch_lookup
 from crawlnote.operators.lookup import host_lookup, prefix_lookup, subtree_lookup
 from crawlnote.plans.annotate import bind_where
 from crawlnote.plans.abuse import ABUSE_FLAGS, ABUSE_FLAGS_SQL, abuse_flags
-from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, url_index
+from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, url_index
 from crawlnote.plans.scores import PAGE_SCORES_BY_KEY_SQL, PAGE_SCORES_SQL, page_scores, page_scores_keyed
 from crawlnote.sources.feeds import ranking_list
 from crawlnote.sources.sinks import csv_options, write_csv
@@ -356,3 +356,23 @@ LEFT JOIN p ON i.surt_host_name = p.surt_host_name
 LEFT JOIN a ON i.surt_host_name = a.surt_host_name
 GROUP BY i.crawl
 """
+
+NORMALIZE_TERMS_SQL = f"""
+WITH k AS (SELECT DISTINCT surt_host_name AS k FROM host_index),
+     h AS (SELECT k, array_to_string(list_reverse(string_split(k, ',')), '.') AS h FROM k),
+     t AS (SELECT DISTINCT unnest([h, 'www.' || h, 'http://' || h, '*.' || h, 'http://' || h || '/x', k, k || ',*',
+                                   split_part(k, ',', 1)]) AS term FROM h),
+     c AS (SELECT term, regexp_replace(term, '\\s+$', '') AS t FROM t),
+     d AS (SELECT term, NOT regexp_matches(t, '[/.]') AS is_key, regexp_replace(t, ',\\*$', ',') AS k1,
+                  regexp_replace(t, '^[A-Za-z][A-Za-z0-9+.\\-]*://', '') AS rest FROM c),
+     e AS (SELECT *, split_part(rest, '/', 1) AS host, regexp_matches(rest, '^[^/]*/.') AS has_path FROM d),
+     f AS (SELECT *, {sql_host_key("regexp_replace(host, '^[*][.]', '')")} ||
+                     CASE WHEN starts_with(host, '*.') THEN ',' ELSE '' END AS host_form FROM e),
+     g AS (SELECT term,
+                  CASE WHEN is_key THEN (CASE WHEN NOT regexp_matches(k1, '[*]|,,|^$')
+                                              THEN (CASE WHEN contains(k1, ',') THEN k1 ELSE k1 || ',' END) END)
+                       ELSE (CASE WHEN NOT has_path AND host_form IS NOT NULL AND NOT contains(host_form, ',,')
+                                  THEN host_form END) END AS key
+           FROM f)
+SELECT term, key, split_part(key, ',', 1) AS tld, key IS NULL AS error FROM g
+"""

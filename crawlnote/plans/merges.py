@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.operators.merge import merge
-from crawlnote.plans.abuse import abuse_flags
-from crawlnote.plans.scores import page_scores
-from crawlnote.plans.tags import host_tag_rows
+from crawlnote.plans.abuse import ABUSE_FLAGS_SQL, abuse_flags
+from crawlnote.plans.scores import PAGE_SCORES_SQL, page_scores
+from crawlnote.plans.tags import HOST_TAGS_SQL, host_tag_rows
 from crawlnote.session import scratch_dir
 from crawlnote.sources.sinks import write_parquet_counted
 from crawlnote.sources.tables import read_table
@@ -123,3 +123,14 @@ MERGE_CROSS_SQL = """
 SELECT l.category, l.lang, l.title, c.crawl
 FROM category_langlinks l CROSS JOIN (SELECT DISTINCT crawl FROM host_index) c
 """
+
+MERGE_ANNOTATIONS_OUTER_SQL = f"""
+WITH a AS ({PAGE_SCORES_SQL}), b AS ({HOST_TAGS_SQL}), c AS ({ABUSE_FLAGS_SQL})
+SELECT coalesce(a.surt_host_name, b.surt_host_name, c.surt_host_name) AS surt_host_name, a.domain,
+       a.fineweb_edu_pages, a.fineweb_edu_avg_score, a.fineweb_edu_max_score, a.fineweb_edu_avg_lang_score,
+       b.domain AS domain_1, b.categories, c.domain AS domain_2,
+       c.abuse_phishtank_phishing, c.abuse_urlhaus_malware, c.abuse_ut1_cryptojacking, c.abuse_ut1_ddos,
+       c.abuse_ut1_malware, c.abuse_ut1_phishing
+FROM a FULL JOIN b ON a.surt_host_name = b.surt_host_name
+FULL JOIN c ON coalesce(a.surt_host_name, b.surt_host_name) = c.surt_host_name
+"""
