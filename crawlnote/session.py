@@ -42,14 +42,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a folder on shared storage and
-    is used as it is.  Only when it is unset (local runs and tests) is a fresh
-    local folder created and set.
+    is used as it is; if it is unset there, this raises, since executors and
+    the driver would not share a local folder.  Only in local mode (tests and
+    single-machine runs) is a fresh local folder created and set.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     path = tempfile.mkdtemp(prefix="crawlnote-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
