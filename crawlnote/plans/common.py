@@ -31,8 +31,8 @@ def annotate_index(index: DataFrame, annotation: DataFrame, join_columns, right_
 
 
 def sql_host_key(expr: str) -> str:
-    """The host-key rule written as portable SQL text (used by the reference
-    queries the tests compare against): lower-case, trim outer dots, drop a
+    """The host-key rule written as SQL text (used by the SQL statements the
+    tests compare queries with): lower-case, trim outer dots, drop a
     leading ``www.`` when a dot remains after it, reverse the labels."""
     h1 = f"regexp_replace(lower({expr}), '^[.]+|[.]+$', '', 'g')"
     h2 = f"(CASE WHEN {h1} LIKE 'www.%' AND strpos(substr({h1}, 5), '.') > 0 THEN substr({h1}, 5) ELSE {h1} END)"
