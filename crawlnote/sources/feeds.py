@@ -7,7 +7,7 @@ expressions; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import hostname
@@ -56,14 +56,16 @@ def urlhaus_hosts(lines: DataFrame) -> DataFrame:
 def header_csv_hosts(lines: DataFrame, column: str = "url") -> DataFrame:
     """Hosts of a CSV feed with a header line; ``column`` names the URL field.
 
-    The header is each file's first line.  It is paired with the file's rows
-    through a join on ``file`` (one small header row per file), so each file
-    may order its columns differently.
+    The header is each file's first line (smallest ``line_no``).  It is paired
+    with the file's rows through a join on ``file`` (one small header row per
+    file), so each file may order its columns differently.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
+    first = lines.groupBy("file").agg(F.min("line_no").alias("first_no"))
+    tagged = lines.join(first, "file")
+    headers = tagged.where(F.col("line_no") == F.col("first_no")).select(
         "file", F.array_position(csv_fields(F.col("line")), column).alias("idx")
     )
-    body = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
+    body = tagged.where((F.col("line_no") > F.col("first_no")) & (F.col("line") != "")).select(
         "feed", "file", csv_fields(F.col("line")).alias("f")
     )
     joined = body.join(headers, "file")
@@ -103,3 +105,33 @@ def ranking_list(list_lines: DataFrame, feed: str = "tranco") -> DataFrame:
         F.trim(F.get("f", 0)).try_cast("int").alias("rank"),
         F.get("f", 1).alias("domain"),
     )
+
+
+def read_feed_files(spark, feeds: dict) -> DataFrame:
+    """Raw feed files (plain, gzip or bz2 text) as a table of lines:
+    ``feed, file, line_no, line`` with ``line_no`` 1-based within each file.
+
+    ``feeds`` maps a feed name to a path, glob or list of them.  Line numbers
+    are exact without gathering a file into one task: lines are counted per
+    file split, the (small) table of splits gets running offsets per file, and
+    each line adds its offset to its position inside its split.
+    """
+    parts = []
+    for feed, paths in feeds.items():
+        df = spark.read.text(paths if isinstance(paths, (list, tuple)) else [paths])
+        parts.append(df.select(
+            F.lit(feed).alias("feed"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        ))
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p)
+    splits = lines.groupBy("file", "start").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
+    w = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    numbered = lines.join(F.broadcast(splits.select("file", "start", "first_id", "offset")), ["file", "start"])
+    return numbered.select("feed", "file", (F.col("offset") + F.col("id") - F.col("first_id") + 1).alias("line_no"),
+                           "line")

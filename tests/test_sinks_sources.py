@@ -126,3 +126,42 @@ def test_union_by_name_and_partition_scan(spark, sf_small, tmp):
     part = scans.partitioned_index_scan(spark, sf_small, output=os.path.join(tmp, "p"))
     assert part.count() == read_table(spark, sf_small, "host_index").count()
     assert os.path.isdir(os.path.join(tmp, "p", "crawl=CRAWL-2024-33"))
+
+
+def test_feed_files_to_hosts(spark, tmp):
+    import bz2
+    import gzip
+
+    from crawlnote.sources.feeds import feed_hosts, read_feed_files
+    # Feed contents are made up for the test.
+    with bz2.open(os.path.join(tmp, "phish.csv.bz2"), "wt", encoding="utf-8") as fh:
+        fh.write("phish_id,url,target\n1,https://login.phish.example/a,x\n2,http://Second.Example:8080/,y\n")
+    with gzip.open(os.path.join(tmp, "haus.txt.gz"), "wt", encoding="utf-8") as fh:
+        fh.write('# comment\n"1","2024","http://bad.example/x","online"\n')
+    with open(os.path.join(tmp, "mal.txt"), "w", encoding="utf-8") as fh:
+        fh.write("".join(f"host{i}.example\n" for i in range(5000)))
+    lines = read_feed_files(spark, {"phishtank": os.path.join(tmp, "phish.csv.bz2"),
+                                    "urlhaus": os.path.join(tmp, "haus.txt.gz"),
+                                    "ut1/malware": os.path.join(tmp, "mal.txt")})
+    numbered = {(r.feed, r.line_no): r.line for r in lines.collect()}
+    assert numbered[("phishtank", 1)].startswith("phish_id") and numbered[("ut1/malware", 5000)] == "host4999.example"
+    assert sorted(n for f, n in numbered if f == "ut1/malware") == list(range(1, 5001))
+    hosts = {(r.feed, r.host) for r in feed_hosts(lines).collect()}
+    assert ("phishtank", "login.phish.example") in hosts and ("phishtank", "second.example") in hosts
+    assert ("urlhaus", "bad.example") in hosts and len([h for h in hosts if h[0] == "ut1/malware"]) == 5000
+
+
+def test_feed_line_numbers_across_splits(spark, tmp):
+    from crawlnote.sources.feeds import read_feed_files
+    path = os.path.join(tmp, "big.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("".join(f"line{i}\n" for i in range(1, 20001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_feed_files(spark, {"ut1/x": path})
+        assert lines.rdd.getNumPartitions() > 10
+        rows = lines.select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 20000 and all(r.line == f"line{r.line_no}" for r in rows)
