@@ -7,10 +7,11 @@ expressions; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import hostname
+from crawlnote.sources.scans import read_numbered_lines
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text.
 _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -110,28 +111,10 @@ def ranking_list(list_lines: DataFrame, feed: str = "tranco") -> DataFrame:
 def read_feed_files(spark, feeds: dict) -> DataFrame:
     """Raw feed files (plain, gzip or bz2 text) as a table of lines:
     ``feed, file, line_no, line`` with ``line_no`` 1-based within each file.
-
-    ``feeds`` maps a feed name to a path, glob or list of them.  Line numbers
-    are exact without gathering a file into one task: lines are counted per
-    file split, the (small) table of splits gets running offsets per file, and
-    each line adds its offset to its position inside its split.
-    """
-    parts = []
-    for feed, paths in feeds.items():
-        df = spark.read.text(paths if isinstance(paths, (list, tuple)) else [paths])
-        parts.append(df.select(
-            F.lit(feed).alias("feed"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
-        ))
-    lines = parts[0]
+    ``feeds`` maps a feed name to a path, glob or list of them."""
+    parts = [read_numbered_lines(spark, paths).select(F.lit(feed).alias("feed"), "file", "line_no", "line")
+             for feed, paths in feeds.items()]
+    out = parts[0]
     for p in parts[1:]:
-        lines = lines.unionByName(p)
-    splits = lines.groupBy("file", "start").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
-    w = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    numbered = lines.join(F.broadcast(splits.select("file", "start", "first_id", "offset")), ["file", "start"])
-    return numbered.select("feed", "file", (F.col("offset") + F.col("id") - F.col("first_id") + 1).alias("line_no"),
-                           "line")
+        out = out.unionByName(p)
+    return out

@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -85,6 +85,29 @@ def read_manifest_pruned(spark: SparkSession, root: str, manifest: str, grep: Se
     return read_partitioned(spark, root, [f"{root}/{p}" for p in keep])
 
 
+def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
+    """Text files (plain, gzip or bz2) as ``file, line_no, line`` with
+    ``line_no`` 1-based within each file.
+
+    Line numbers are exact without gathering a file into one task: lines are
+    counted per file split, the (small) table of splits gets running offsets
+    per file, and each line adds its offset to its position inside its split
+    (a split is read by one task, in order).
+    """
+    paths = list(paths) if isinstance(paths, (list, tuple)) else [paths]
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("file", "start").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
+    w = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    numbered = lines.join(F.broadcast(splits.select("file", "start", "first_id", "offset")), ["file", "start"])
+    return numbered.select("file", (F.col("offset") + F.col("id") - F.col("first_id") + 1).alias("line_no"), "line")
+
+
 def read_union_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Read every Parquet file under ``root`` (recursively), merging schemas
     by column name; a column a file lacks is NULL in its rows."""

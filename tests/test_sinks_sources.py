@@ -165,3 +165,19 @@ def test_feed_line_numbers_across_splits(spark, tmp):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 20000 and all(r.line == f"line{r.line_no}" for r in rows)
+
+
+def test_directory_from_raw_dumps(spark, sf_small, tmp):
+    from crawlnote.plans.directory import directory_annotation
+    from crawlnote.sources.scans import read_numbered_lines
+    lines = read_table(spark, sf_small, "directory_lines").collect()
+    by_file = {}
+    for r in sorted(lines, key=lambda r: (r.file, r.line_no)):
+        by_file.setdefault(r.file, []).append(r.line)
+    for name, text in by_file.items():
+        with open(os.path.join(tmp, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(text) + "\n")
+    raw = read_numbered_lines(spark, os.path.join(tmp, "*.tsv"))
+    got = sorted(map(tuple, directory_annotation(raw).collect()))
+    want = sorted(map(tuple, directory_annotation(read_table(spark, sf_small, "directory_lines")).collect()))
+    assert got == want and want
