@@ -108,6 +108,17 @@ def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
     return numbered.select("file", (F.col("offset") + F.col("id") - F.col("first_id") + 1).alias("line_no"), "line")
 
 
+def read_documents(spark: SparkSession, paths, source: str, list_id: str) -> DataFrame:
+    """Fetched documents (one file each: wikitext, HTML or JSON) as
+    ``source, list_id, page, ordinal, body`` rows, each body the whole file;
+    ``page`` is the file path and ``ordinal`` 0."""
+    paths = list(paths) if isinstance(paths, (list, tuple)) else [paths]
+    docs = spark.read.text(paths, wholetext=True)
+    return docs.select(F.lit(source).alias("source"), F.lit(list_id).alias("list_id"),
+                       F.col("_metadata.file_path").alias("page"), F.lit(0).cast("bigint").alias("ordinal"),
+                       F.col("value").alias("body"))
+
+
 def read_union_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Read every Parquet file under ``root`` (recursively), merging schemas
     by column name; a column a file lacks is NULL in its rows."""

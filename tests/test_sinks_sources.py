@@ -181,3 +181,18 @@ def test_directory_from_raw_dumps(spark, sf_small, tmp):
     got = sorted(map(tuple, directory_annotation(raw).collect()))
     want = sorted(map(tuple, directory_annotation(read_table(spark, sf_small, "directory_lines")).collect()))
     assert got == want and want
+
+
+def test_documents_from_files(spark, sf_small, tmp):
+    from crawlnote.operators.extract import template_entries
+    from crawlnote.sources.scans import read_documents
+    bodies = [r.body for r in read_table(spark, sf_small, "source_pages").where("list_id = 'fr'").collect()]
+    for i, body in enumerate(bodies):
+        with open(os.path.join(tmp, f"fr-{i}.wiki"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    docs = read_documents(spark, os.path.join(tmp, "*.wiki"), "wikitext", "fr")
+    assert docs.count() == len(bodies)
+    got = sorted((r.position, r.domain_no, r.source_name, r.domain) for r in template_entries(docs).collect())
+    want = sorted((r.position, r.domain_no, r.source_name, r.domain) for r in template_entries(
+        read_table(spark, sf_small, "source_pages").where("list_id = 'fr'")).collect())
+    assert got == want and want
