@@ -13,8 +13,14 @@ from crawlnote.sources.tables import read_table
 DEFAULT_CRAWL = "CRAWL-2024-33"
 
 
-def host_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The host index: one row per host and crawl."""
+def host_index(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """The host index: one row per host and crawl.  ``index`` names a folder
+    partitioned by crawl (``crawl=<name>/``) to read instead of the data
+    folder's table; crawl filters then prune whole partitions."""
+    if index:
+        from crawlnote.sources.scans import read_partitioned
+
+        return read_partitioned(spark, index)
     return read_table(spark, data_dir, "host_index")
 
 

@@ -38,14 +38,14 @@ def _with_degrees(spark, data_dir, index: DataFrame) -> DataFrame:
 
 
 def host_history_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None, index: str | None = None) -> DataFrame:
     """One host's rank and link degrees in every crawl, ordered by crawl.
 
     The term is normalized first (a bad term raises ``LookupTermError``); the
     key and implied TLD filter the index before the join.
     """
     key, tld = normalize_term(term)
-    idx = host_lookup(host_index(spark, data_dir), key, tld)
+    idx = host_lookup(host_index(spark, data_dir, index), key, tld)
     out = _with_degrees(spark, data_dir, idx).select(*LOOKUP_COLUMNS).orderBy("crawl")
     if output:
         write_csv(out, output, single_file=True)
@@ -53,10 +53,10 @@ def host_history_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_
 
 
 def host_prefix_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
-                       output: str | None = None) -> DataFrame:
+                       output: str | None = None, index: str | None = None) -> DataFrame:
     """Hosts whose key starts with the term's key, highest rank first."""
     key, tld = normalize_term(term)
-    idx = prefix_lookup(host_index(spark, data_dir), key, tld)
+    idx = prefix_lookup(host_index(spark, data_dir, index), key, tld)
     out = _with_degrees(spark, data_dir, idx).select(*LOOKUP_COLUMNS).orderBy(F.desc_nulls_last("hcrank10"))
     if output:
         write_csv(out, output)
@@ -64,10 +64,10 @@ def host_prefix_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_T
 
 
 def host_subtree_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None, index: str | None = None) -> DataFrame:
     """A host and all of its subdomains in every crawl."""
     key, _ = normalize_term(term)
-    idx = subtree_lookup(host_index(spark, data_dir), key)
+    idx = subtree_lookup(host_index(spark, data_dir, index), key)
     out = _with_degrees(spark, data_dir, idx).select(*LOOKUP_COLUMNS).orderBy("surt_host_name", "crawl")
     if output:
         write_csv(out, output)

@@ -59,3 +59,12 @@ def test_domain_rollup_aggregates_before_join(spark, sf_small):
     text = formatted(abuse.flagged_captures_per_crawl(spark, sf_small))
     join_at = text.index("Join")
     assert "HashAggregate" in text[join_at:]
+
+
+def test_lookup_on_partitioned_index(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="plan-test-")
+    path = os.path.join(root, "hi")
+    write_partitioned(read_table(spark, sf_small, "host_index"), path, ["crawl"])
+    a = sorted(map(tuple, lookups.host_history_lookup(spark, sf_small, index=path).collect()))
+    b = sorted(map(tuple, lookups.host_history_lookup(spark, sf_small).collect()))
+    assert a == b and a
