@@ -34,11 +34,13 @@ HOW = {"inner", "left", "outer", "full", "right", "cross"}
 @dataclass
 class MergeInput:
     """One merge input: a table, optionally its own key names (paired with the
-    merge keys by position) and columns to leave out."""
+    merge keys by position), columns to leave out, and a prefix for its
+    remaining column names."""
 
     table: DataFrame
     keys: Sequence[str] | None = None
     exclude: Sequence[str] = field(default_factory=tuple)
+    prefix: str = ""
 
 
 def _as_input(x) -> MergeInput:
@@ -67,7 +69,7 @@ def merge(inputs: Sequence, keys: Sequence[str] = (), how: str = "inner", anchor
         if len(own) != len(keys):
             raise ValueError(f"input {i} has {len(own)} keys, the merge has {len(keys)}")
         values = [c for c in inp.table.columns if c not in own and c not in set(inp.exclude)]
-        names = unique_names(values, taken=taken)
+        names = unique_names([inp.prefix + c for c in values], taken=taken)
         taken += names
         sel = [F.col(f"`{k}`").alias(f"__k{i}_{j}") for j, k in enumerate(own)]
         sel += [F.col(f"`{c}`").alias(n) for c, n in zip(values, names)]

@@ -88,6 +88,8 @@ def test_merge_own_keys_and_exclude(spark):
     b = spark.createDataFrame([("k1", 2)], "key string, b int")
     out = merge([MergeInput(a, exclude=["junk"]), MergeInput(b, keys=["key"])], ["k"], "inner")
     assert out.columns == ["k", "a", "b"] and rows(out) == [("k1", 1, 2)]
+    pre = merge([MergeInput(a, prefix="x_"), MergeInput(b, keys=["key"], prefix="x_")], ["k"], "left")
+    assert pre.columns == ["k", "x_a", "x_junk", "x_b"]
 
 
 def test_lenient_parse(spark):
