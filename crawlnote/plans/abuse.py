@@ -121,7 +121,9 @@ def flagged_captures_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_annotation_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the abuse annotation range-split and sorted by host key, and read
-    it back.  Rerunning replaces the output."""
+    it back.  Each run writes a fresh folder under the checkpoint folder (or
+    ``output``, which must not exist yet), so a rerun never adds to an
+    earlier output."""
     path = output or scratch_dir(spark, "abuse-sorted")
     ann = abuse_annotation(read_table(spark, data_dir, "list_lines"))
     write_sorted_annotation(ann, path, "surt_host_name")

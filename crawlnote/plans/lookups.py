@@ -91,9 +91,9 @@ def batch_prefix_lookup(spark: SparkSession, data_dir: str, terms: Sequence[str]
     return out
 
 
-def write_csv_per_term(df: DataFrame, output: str) -> None:
+def write_csv_per_term(df: DataFrame, output: str, mode: str = "errorifexists") -> None:
     """One CSV result folder per term, ``output/term=<term>``."""
-    df.write.mode("overwrite").partitionBy("term").options(**csv_options()).csv(output)
+    df.write.mode(mode).partitionBy("term").options(**csv_options()).csv(output)
 
 
 def normalize_lookup_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def union_by_name_scan(spark: SparkSession, data_dir: str, output: str | None =
     """Write host and capture topic scores into two subfolders and read the
     tree back with schemas merged by name."""
     root = output or scratch_dir(spark, "topics")
-    read_table(spark, data_dir, "host_topics").write.mode("overwrite").parquet(f"{root}/hosts")
-    read_table(spark, data_dir, "capture_topics").write.mode("overwrite").parquet(f"{root}/captures")
+    read_table(spark, data_dir, "host_topics").write.parquet(f"{root}/hosts")
+    read_table(spark, data_dir, "capture_topics").write.parquet(f"{root}/captures")
     df = read_union_by_name(spark, root)
     cols = ["surt_host_name", "url_surtkey", "crawl", "fetch_time", "gneissweb_technology", "gneissweb_science",
             "gneissweb_education", "gneissweb_medical", "in_gneissweb"]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet partitioned by ``columns`` (``col=value`` folders)."""
     df.write.mode(mode).partitionBy(*columns).parquet(path)
 
@@ -46,10 +46,11 @@ def data_files(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def write_manifest(spark: SparkSession, paths: Sequence[str], manifest: str, gzip: bool = True) -> None:
+def write_manifest(spark: SparkSession, paths: Sequence[str], manifest: str, gzip: bool = True,
+                   mode: str = "errorifexists") -> None:
     """Write a manifest folder: one relative path per line, gzip-compressed."""
     df = spark.createDataFrame([(p,) for p in paths], "value string").coalesce(1)
-    w = df.write.mode("overwrite")
+    w = df.write.mode(mode)
     if gzip:
         w = w.option("compression", "gzip")
     w.text(manifest)

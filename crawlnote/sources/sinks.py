@@ -11,7 +11,9 @@
 * :func:`export_json_lines` and :func:`export_tsv` write an annotation in a
   fixed column order.
 
-All writes are distributed: each task writes its own part file.
+All writes are distributed: each task writes its own part file.  A write
+into an existing folder fails unless the caller passes ``mode="overwrite"``;
+the library never replaces data it did not write in the same run.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def csv_options(sep: str = ",") -> dict:
     }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite", sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists", sep: str = ",") -> None:
     """Write ``df`` as CSV with a header into folder ``path``.
 
     ``single_file`` coalesces to one part file; use it only for results of
@@ -62,7 +64,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**csv_options(sep)).csv(path)
 
 
-def write_parquet_counted(df: DataFrame, path: str, mode: str = "overwrite", report: bool = True) -> tuple[int, int]:
+def write_parquet_counted(df: DataFrame, path: str, mode: str = "errorifexists", report: bool = True) -> tuple[int, int]:
     """Write ``df`` as Parquet; return and print ``(rows, columns)``."""
     obs = Observation("written")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
@@ -74,13 +76,14 @@ def write_parquet_counted(df: DataFrame, path: str, mode: str = "overwrite", rep
 
 
 def write_sorted_annotation(df: DataFrame, path: str, key: Sequence[str] | str = "surt_host_name",
-                            partitions: int | None = None, mode: str = "overwrite",
+                            partitions: int | None = None, mode: str = "errorifexists",
                             metrics: dict | None = None) -> dict:
     """Write ``df`` as Parquet range-split and sorted by ``key``.
 
     ``repartitionByRange`` samples the key to pick split points, so files
     cover disjoint, balanced key ranges; rows are then sorted within each
-    file.  ``mode='overwrite'`` replaces an earlier output.  ``metrics``
+    file.  ``mode='overwrite'`` (the caller's choice) replaces an earlier
+    output instead of failing.  ``metrics``
     (name to aggregate column) are computed during the write itself as
     observed metrics and returned, with ``rows`` always included.
     """
@@ -104,13 +107,13 @@ def print_counts(counts: dict, label: str = "") -> None:
         print(f"{label}{name}: {n}", file=sys.stderr)
 
 
-def export_json_lines(df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "overwrite") -> None:
+def export_json_lines(df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
     """JSON lines, one object per row, keys in ``columns`` order."""
     cols = list(columns or df.columns)
     df.select(*[F.col(f"`{c}`") for c in cols]).write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def export_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "overwrite") -> None:
+def export_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
     """Tab-separated text with a header, booleans as true/false, empty strings
     as empty fields, in ``columns`` order."""
     cols = list(columns or df.columns)

@@ -29,7 +29,9 @@ def test_sorted_annotation_files_cover_disjoint_sorted_ranges(spark, sf_small, t
     out = os.path.join(tmp, "abuse")
     ann = abuse.build_abuse_flags(spark, sf_small)
     write_sorted_annotation(ann, out, "surt_host_name", partitions=4)
-    write_sorted_annotation(ann, out, "surt_host_name", partitions=4)
+    with pytest.raises(Exception):
+        write_sorted_annotation(ann, out, "surt_host_name", partitions=4)
+    write_sorted_annotation(ann, out, "surt_host_name", partitions=4, mode="overwrite")
     files = sorted(glob.glob(os.path.join(out, "*.parquet")))
     ranges = []
     for f in files:
