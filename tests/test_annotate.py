@@ -103,3 +103,28 @@ def test_command_line_run(spark, workdir):
                  "--output", out, "--base-dir", workdir]) == 0
     parts = glob.glob(os.path.join(out, "com,example.csv", "part-*.csv"))
     assert parts and open(parts[0], encoding="utf-8").readline().startswith("surt_host_name,crawl,hcrank10")
+
+
+def test_prefix_manifest_and_compressed_sources(spark, sf_small, workdir):
+    import bz2
+    import gzip
+
+    from crawlnote.sources.scans import data_files
+    root = os.path.join(workdir, "host_index")
+    files = data_files(spark, root)
+    manifest = os.path.join(workdir, "paths.gz")
+    with gzip.open(manifest, "wt", encoding="utf-8") as fh:
+        fh.write("".join(f"host_index/{f}  \n" for f in files))
+    cfg = {"table": {"web_prefix": "file://" + workdir + "/", "paths": manifest},
+           "limits": {"grep": ["crawl=CRAWL-2024-33", "crawl=CRAWL-2025-05"], "count": 0}}
+    df = annotate.table_from_config(spark, cfg)
+    assert {r.crawl for r in df.select("crawl").distinct().collect()} == {"CRAWL-2024-33", "CRAWL-2025-05"}
+    one = annotate.table_from_config(spark, {**cfg, "limits": {"grep": ["crawl=CRAWL-2025"], "count": 1}})
+    assert one.select("crawl").distinct().count() == 1
+    # A ranking list made up for the test, bz2-compressed.
+    path = os.path.join(workdir, "ranks.csv.bz2")
+    with bz2.open(path, "wt", encoding="utf-8") as fh:
+        fh.write("1,example.com\n2,example.org\n")
+    src = annotate.table_from_config(spark, {"table": {"source": {
+        "url": path, "options": {"header": False, "columns": {"rank": "INTEGER", "domain": "VARCHAR"}}}}})
+    assert sorted(map(tuple, src.collect())) == [(1, "example.com"), (2, "example.org")]
