@@ -42,8 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    base = ns.base_dir or os.path.dirname(os.path.abspath(configs[0]))
-    results = run_annotate(spark, configs[0], configs[1:-1], configs[-1], args, output=ns.output, base_dir=base)
+    results = run_annotate(spark, configs[0], configs[1:-1], configs[-1], args, output=ns.output,
+                           base_dir=ns.base_dir)
     for name in results:
         print(os.path.join(ns.output, f"{name}.csv"), file=sys.stderr)
     return 0
