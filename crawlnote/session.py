@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,17 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint folder for files a job writes and reads back."""
+    """A new folder under the checkpoint folder for files a job writes and
+    reads back; no two calls share a name, whichever machines they run on."""
     base = ensure_checkpoint_dir(spark)
-    path = os.path.join(base, "scratch", f"{name}-{os.getpid()}-{next(_counter)}")
-    return path
-
-
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
-
-
-_counter = _count()
+    return os.path.join(base, "scratch", f"{name}-{uuid.uuid4().hex}")
