@@ -144,34 +144,26 @@ def normalize_term(term: str) -> tuple[str, str]:
 
     :func:`normalize_term_col` applies the same rules to a column of terms.
     """
-    t = term.rstrip()
-    if "/" not in t and "." not in t:
-        if t.endswith(",*"):
-            t = t[:-1]
-        if "*" in t:
-            raise LookupTermError(f"unexpected * in lookup term {term!r}")
-        if ",," in t:
-            raise LookupTermError(f"unexpected ,, in lookup term {term!r}")
-        if not t:
-            raise LookupTermError("empty lookup term")
-        if "," not in t:
-            t += ","
-        return t, t.split(",", 1)[0]
-    rest = re.sub(_SCHEME, "", t)
-    host, _, path = rest.partition("/")
-    if path:
-        raise LookupTermError(f"lookup term {term!r} is a URL with a path")
-    wildcard = host.startswith("*.")
-    if wildcard:
-        host = host[2:]
-    key = _py_host_key(host)
-    if key is None:
-        raise LookupTermError(f"lookup term {term!r} has no host")
-    if wildcard:
-        key += ","
-    if ",," in key:
-        raise LookupTermError(f"unexpected ,, in lookup term {term!r}")
-    return key, key.split(",", 1)[0]
+    text = term.rstrip()
+    key = _key_of_host(text) if re.search("[./]", text) else _key_of_key(text)
+    if not key or ",," in key:
+        raise LookupTermError(f"lookup term {term!r} names no host key")
+    return key, key.partition(",")[0]
+
+
+def _key_of_key(text: str) -> str | None:
+    """A raw key as a lookup key: open at its end if it is a bare word or ends in ``,*``."""
+    labels, star, rest = text.partition("*")
+    if star and (rest or not labels.endswith(",")):
+        return None
+    return labels if "," in labels or not labels else f"{labels},"
+
+
+def _key_of_host(text: str) -> str | None:
+    """The lookup key of a host, ``*.`` host or URL without a path."""
+    parts = re.fullmatch(rf"(?:{_SCHEME})?(?P<below>[*][.])?(?P<host>[^/]*)/?", text)
+    key = _py_host_key(parts["host"]) if parts else None
+    return key and key + "," * bool(parts["below"])
 
 
 def normalize_term_col(term) -> Column:

@@ -13,6 +13,13 @@ from crawlnote.sources.tables import read_table
 DEFAULT_CRAWL = "CRAWL-2024-33"
 
 
+def with_limit(sql: str, rows: int) -> str:
+    """``sql`` with a limit of ``rows``, in place of the one it may end with."""
+    head, *tail = sql.rstrip("; \n\t").rsplit(maxsplit=2) or [""]
+    ends = len(tail) == 2 and tail[0].upper() == "LIMIT" and tail[1].isdigit()
+    return f"{head if ends else sql.rstrip('; ')}\nLIMIT {int(rows)}"
+
+
 def host_index(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """The host index: one row per host and crawl.  ``index`` names a folder
     partitioned by crawl (``crawl=<name>/``) to read instead of the data

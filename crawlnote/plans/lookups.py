@@ -9,7 +9,6 @@ predicate prunes partitions when the index is stored partitioned by crawl.
 
 from __future__ import annotations
 
-import re
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from crawlnote.operators.lookup import batch_prefix_lookup as run_batch_lookup
 from crawlnote.operators.lookup import host_lookup, prefix_lookup, subtree_lookup
 from crawlnote.plans.annotate import bind_where
 from crawlnote.plans.abuse import ABUSE_FLAGS, ABUSE_FLAGS_SQL, abuse_flags
-from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, url_index
+from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, url_index, with_limit
 from crawlnote.plans.scores import PAGE_SCORES_BY_KEY_SQL, PAGE_SCORES_SQL, page_scores, page_scores_keyed
 from crawlnote.sources.feeds import ranking_list
 from crawlnote.sources.sinks import csv_options, write_csv
@@ -141,7 +140,7 @@ def free_sql_action(spark: SparkSession, data_dir: str,
         params["argv"] = args[0]
     text = bind_where(sql, {k: k for k in params})
     if limit:
-        text = re.sub(r"(?i)\s+LIMIT\s+\d+\s*;?\s*$", "", text).rstrip().rstrip(";") + f"\nLIMIT {int(limit)}"
+        text = with_limit(text, limit)
     return spark.sql(text, args={k: v for k, v in params.items() if f":{k}" in text})
 
 

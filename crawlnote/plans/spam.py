@@ -23,7 +23,7 @@ SPAM_FEEDS = ["wikipedia_spam", "wikipedia_shortener"]
 # One label character or an escaped dot.
 _ATOM = r"(?:[\p{L}\p{Nd}-]|\\\.)"
 # A whole expandable pattern: atoms with at most one (a|b|...) group of atoms.
-EXPANDABLE = rf"^{_ATOM}*(?:\({_ATOM}+(?:\|{_ATOM}+)*\))?{_ATOM}*$"
+EXPANDABLE = rf"^{_ATOM}*+(?:\({_ATOM}++(?:\|{_ATOM}++)*+\))?+{_ATOM}*+$"
 
 
 def expand_patterns(lines: DataFrame) -> DataFrame:

@@ -13,21 +13,16 @@ from pyspark.sql import functions as F
 from crawlnote.functions.keys import hostname
 from crawlnote.sources.scans import read_numbered_lines
 
-# One CSV field: a quoted field with doubled quotes inside, or unquoted text.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Fields of a feed line that are read; no feed has more.
+_FIELDS = [f"field{i}" for i in range(32)]
 
 
 def csv_fields(line) -> Column:
-    """Split one CSV line into its fields, removing quotes (``""`` inside a
-    quoted field is one ``"``)."""
-    raw = F.regexp_extract_all(line if isinstance(line, Column) else F.col(line), F.lit(_CSV_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    """The fields of one CSV line as an array of fixed size: null where the line
+    has no such field or an empty one."""
+    line = line if isinstance(line, Column) else F.col(line)
+    row = F.from_csv(line, ", ".join(f"{name} string" for name in _FIELDS), {"escape": '"', "maxCharsPerColumn": "-1"})
+    return F.array(*(row[name] for name in _FIELDS))
 
 
 def _python_strip(c: Column) -> Column:
@@ -47,10 +42,7 @@ def feed_label(feed) -> Column:
 
 def urlhaus_hosts(lines: DataFrame) -> DataFrame:
     """Hosts of a ``#``-commented CSV feed whose third field is a URL."""
-    f = csv_fields(F.col("line"))
-    rows = lines.select("feed", f.alias("f")).where(
-        (F.size("f") >= 3) & ~F.get("f", 0).startswith("#") & (F.col("f") != F.array(F.lit("")))
-    )
+    rows = lines.where(~F.col("line").startswith("#")).select("feed", csv_fields("line").alias("f"))
     return rows.select("feed", hostname(F.get("f", 2)).alias("host"))
 
 
@@ -61,17 +53,10 @@ def header_csv_hosts(lines: DataFrame, column: str = "url") -> DataFrame:
     with the file's rows through a join on ``file`` (one small header row per
     file), so each file may order its columns differently.
     """
-    first = lines.groupBy("file").agg(F.min("line_no").alias("first_no"))
-    tagged = lines.join(first, "file")
-    headers = tagged.where(F.col("line_no") == F.col("first_no")).select(
-        "file", F.array_position(csv_fields(F.col("line")), column).alias("idx")
-    )
-    body = tagged.where((F.col("line_no") > F.col("first_no")) & (F.col("line") != "")).select(
-        "feed", "file", csv_fields(F.col("line")).alias("f")
-    )
-    joined = body.join(headers, "file")
-    value = F.when((F.col("idx") > 0) & (F.size("f") >= F.col("idx")), F.element_at("f", F.col("idx").cast("int")))
-    return joined.select("feed", hostname(value).alias("host"))
+    first = lines.groupBy("file").agg(F.min("line_no").alias("first_no"), F.min_by("line", "line_no").alias("header"))
+    headers = first.select("file", "first_no", F.array_position(csv_fields("header"), column).cast("int").alias("at"))
+    body = lines.join(headers, "file").where((F.col("line_no") > F.col("first_no")) & (F.col("at") > 0))
+    return body.select("feed", hostname(F.get(csv_fields("line"), F.col("at") - 1)).alias("host"))
 
 
 def domain_line_hosts(lines: DataFrame) -> DataFrame:
@@ -100,7 +85,7 @@ def feed_hosts(list_lines: DataFrame) -> DataFrame:
 def ranking_list(list_lines: DataFrame, feed: str = "tranco") -> DataFrame:
     """A headerless ``rank,domain`` popularity list with the declared schema
     ``rank int, domain string``; values taken as written."""
-    f = csv_fields(F.col("line"))
+    f = csv_fields("line")
     rows = list_lines.where((F.col("feed") == feed) & (F.col("line") != "")).select(f.alias("f"))
     return rows.select(
         F.trim(F.get("f", 0)).try_cast("int").alias("rank"),

@@ -105,7 +105,7 @@ def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
     splits = lines.groupBy("file", "start").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
     w = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    numbered = lines.join(F.broadcast(splits.select("file", "start", "first_id", "offset")), ["file", "start"])
+    numbered = lines.join(splits.select("file", "start", "first_id", "offset"), ["file", "start"])
     return numbered.select("file", (F.col("offset") + F.col("id") - F.col("first_id") + 1).alias("line_no"), "line")
 
 
@@ -158,6 +158,18 @@ def source_format_col(path) -> Column:
     return F.when(~last.contains("."), F.lit("parquet")).otherwise(fmt)
 
 
+def _holds_json_lines(spark: SparkSession, url: str) -> bool:
+    """Whether the first line with text in a file is a JSON object by itself."""
+    line = F.trim("value")
+    first = spark.read.text(url).where(line != "").select(line.startswith("{") & F.get_json_object(line, "$").isNotNull()).head()
+    return first is None or bool(first[0])
+
+
+def nested_files(spark: SparkSession, path: str) -> list[str]:
+    """Parquet files of a folder and all folders below it, or those a glob names."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(path).inputFiles()
+
+
 def read_source(spark: SparkSession, urls: Sequence[str] | str, fmt: str | None = None,
                 options: dict | None = None) -> DataFrame:
     """Read one or many sources in one scan.  The first URL's extension picks
@@ -179,6 +191,6 @@ def read_source(spark: SparkSession, urls: Sequence[str] | str, fmt: str | None
             reader = reader.schema(", ".join(f"`{k}` {v}" for k, v in columns.items()))
         else:
             opts.setdefault("inferSchema", "true")
-    if fmt == "json" and urls[0].lower().split("?")[0].endswith(".json"):
-        opts.setdefault("multiLine", "true")
+    if fmt == "json":
+        opts.setdefault("multiLine", str(not _holds_json_lines(spark, urls[0])).lower())
     return reader.options(**opts).load(urls)

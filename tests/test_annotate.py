@@ -86,8 +86,8 @@ def test_bind_where():
 
 def test_command_line_splits_configs_and_arguments():
     from crawlnote.__main__ import split_arguments
-    assert split_arguments(["l.yaml", "j.yml", "a.yaml", "commoncrawl.org", "x.json"]) == (
-        ["l.yaml", "j.yml", "a.yaml"], ["commoncrawl.org", "x.json"])
+    assert split_arguments(["l.yaml", "j.yml", "a.yaml", "example.org", "x.json"]) == (
+        ["l.yaml", "j.yml", "a.yaml"], ["example.org", "x.json"])
 
 
 def test_command_line_run(spark, workdir):

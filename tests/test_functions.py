@@ -54,7 +54,7 @@ def test_host_variants(spark):
 
 
 @pytest.mark.parametrize("term,expected", [
-    ("commoncrawl.org", ("org,commoncrawl", "org")),
+    ("example.org", ("org,example", "org")),
     ("org", ("org,", "org")),
     ("com,example", ("com,example", "com")),
     ("com,example,*", ("com,example,", "com")),
@@ -73,7 +73,7 @@ def test_normalize_term_rejects(term):
 
 
 def test_term_column_agrees_with_python(spark):
-    terms = ["commoncrawl.org", "org", "com,example", "com,example,*", "*.example.com", "com,ex*", "com,,example",
+    terms = ["example.org", "org", "com,example", "com,example,*", "*.example.com", "com,ex*", "com,,example",
              "example.com/page", "http://a.b.c/", "www.site1.org", "*", "a..b.com"]
     rows = spark.createDataFrame([(t,) for t in terms], "t string").select(
         "t", K.normalize_term_col("t").alias("n")).collect()
