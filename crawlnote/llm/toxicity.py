@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,13 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
     return w
 
 
+def respelled(word: str) -> str:
+    """The word with a letter inserted, place and letter chosen by the word's checksum."""
+    number = crc32(word.encode())
+    at = 1 + number % max(1, min(len(word), 7) - 1)
+    return word[:at] + "abcdefghijklmnopqrstuvwxyz"[number // 64 % 26] + word[at:]
+
+
 def fit_words(toxic: list[set[str]], clean: list[set[str]], landmarks: int = 128, others: int = 20_000, rounds: int = 3) -> WordScorer:
     """Learn which words are insults from documents labelled as a whole.
 
@@ -85,7 +93,8 @@ def fit_words(toxic: list[set[str]], clean: list[set[str]], landmarks: int = 128
     which.  So the first guess is the words that stand in toxic documents only.
     From then on, each round takes the worst words of every toxic document as
     insults, and words of clean documents, among them the worst, as harmless.
-    Landmarks are words of both kinds.
+    Landmarks are words of both kinds.  Every insult is also learned with a letter put
+    in, since writers do that to get past filters.
     """
     in_toxic, in_clean = Counter(w for bag in toxic for w in bag), Counter(w for bag in clean for w in bag)
     odds = 3 * len(toxic) / len(clean)
@@ -103,7 +112,7 @@ def fit_words(toxic: list[set[str]], clean: list[set[str]], landmarks: int = 128
         words = sorted(in_toxic)
         score = dict(zip(words, scorer(words).tolist()))
         worst = Counter(w for bag in toxic for w in sorted(bag, key=lambda w: (-score[w], w))[:SUSPECTS])
-        insults, shares = near(list(worst)), np.array(list(worst.values()), float)
+        insults, shares = near([*worst, *map(respelled, worst)]), np.tile(np.array(list(worst.values()), float), 2)
         hard = near([harmless[i] for i in np.argsort(-scorer(harmless), kind="stable")[:others // 10]])
     return scorer
 
