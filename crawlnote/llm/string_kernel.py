@@ -38,16 +38,18 @@ def subsequences(table: np.ndarray):
         yield np.where((a > 0) & (b > 0) & (c > 0), (a * LETTERS + b) * LETTERS + c, -1), DECAY ** (third - 2)
 
 
-def match(words: list[str], weights: np.ndarray) -> np.ndarray:
+def match(words: list[str], weights: np.ndarray, at_once: int = 10_000) -> np.ndarray:
     """Sum of the weights of all subsequences of each word; ``weights`` has a row
-    for each subsequence and a last one for none."""
-    table, of = codes(words)
-    total = np.zeros((len(table),) + weights.shape[1:], np.float32)
-    for found, weight in subsequences(table):
-        for place in found.T:
-            total += np.float32(weight) * weights[place]
+    for each subsequence and a last one for none.  Words are taken in portions, so
+    that memory doesn't grow with their number."""
     out = np.zeros((len(words),) + weights.shape[1:], np.float32)
-    np.add.at(out, of, total)
+    for start in range(0, len(words), at_once):
+        table, of = codes(words[start:start + at_once])
+        total = np.zeros((len(table),) + weights.shape[1:], np.float32)
+        for found, weight in subsequences(table):
+            for place in found.T:
+                total += np.float32(weight) * weights[place]
+        np.add.at(out, of + start, total)
     return out
 
 
