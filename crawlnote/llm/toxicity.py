@@ -132,7 +132,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Toxici
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     if share in (0, 1):
         return ToxicityModel(float(share))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id").toPandas()  # bounded by ``most``
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id").toArrow().to_pandas()  # bounded by ``most``
     bags, toxic = [suspects(text) for text in rows["text"].fillna("")], rows["toxic"].to_numpy() == 1
     scorer = fit_words([b for b, t in zip(bags, toxic) if t], [b for b, t in zip(bags, toxic) if not t])
     x = document_features(bags, scorer)
