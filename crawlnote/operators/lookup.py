@@ -11,6 +11,8 @@ index partitioned or sorted by TLD it prunes further.
 from __future__ import annotations
 
 import sys
+from functools import reduce
+from operator import or_
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import LookupTermError, normalize_term
 
+# Up to so many prefixes are also pushed into the scan; a longer condition costs more than it saves.
+PUSHED_PREFIXES = 100
+
 
 def host_lookup(df: DataFrame, key: str, tld: str | None = None, key_col: str = "surt_host_name",
                 tld_col: str = "url_host_tld") -> DataFrame:
@@ -84,7 +89,9 @@ def batch_prefix_lookup(
     tagged rows, such as an annotation join) is applied; Spark's window group
     limit keeps only
     ``limit`` rows per term and task before the shuffle, so a term matching a
-    huge share of the index does not pile its rows into one task.
+    huge share of the index does not pile its rows into one task.  ``order_by``
+    names columns of ``df``, so the limit is applied before ``annotate`` as well.
+    The terms' TLDs and prefixes are filters on the scan of ``df``.
 
     Returns the tagged rows and the terms that failed normalization.
     """
@@ -96,6 +103,10 @@ def batch_prefix_lookup(
         "term string, term_key string, term_tld string, term_len int",
     )
     lengths = sorted({len(k) for _, k, _ in good}) or [0]
+    if tld_col in df.columns:
+        df = df.where(F.col(tld_col).isin(sorted({tld for _, _, tld in good})))
+    if 0 < len(good) <= PUSHED_PREFIXES:
+        df = df.where(reduce(or_, (F.col(key_col).startswith(k) for k in sorted({k for _, k, _ in good}))))
     probe = df.withColumn("__len", F.explode(F.array(*[F.lit(n) for n in lengths])))
     probe = probe.withColumn("__prefix", F.substring(F.col(key_col), F.lit(1), F.col("__len")))
     probe = probe.where(F.length(F.col(key_col)) >= F.col("__len"))
@@ -107,7 +118,7 @@ def batch_prefix_lookup(
         joined = joined.where(F.col(tld_col) == F.col("term_tld"))
     out = joined.drop("__len", "__prefix", "term_key", "term_tld", "term_len")
     if annotate is not None:
-        out = annotate(out)
+        out = annotate(top_per_term(out, order_by, limit))
     return top_per_term(out, order_by, limit), bad
 
 

@@ -18,7 +18,7 @@ from crawlnote.session import scratch_dir
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, sql_hostname, url_index
 from crawlnote.sources.feeds import feed_hosts as parse_feed_hosts
 from crawlnote.sources.feeds import feed_label
-from crawlnote.sources.sinks import flag_counts, print_counts, write_csv, write_sorted_annotation
+from crawlnote.sources.sinks import flag_counts, print_counts, with_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
 # Flag of each abuse feed, in column order.
@@ -84,9 +84,7 @@ def _flagged_index_rows(spark, data_dir, crawl, flags, output):
     joined = annotate_index(idx, ann, "surt_host_name", flags)
     cond = F.col(flags[0]) | F.col(flags[1])
     out = joined.where(cond).select("surt_host_name", "crawl", *flags)
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output)
 
 
 def malware_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL, output: str | None = None) -> DataFrame:

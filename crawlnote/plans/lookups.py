@@ -23,7 +23,7 @@ from crawlnote.plans.abuse import ABUSE_FLAGS, ABUSE_FLAGS_SQL, abuse_flags
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, url_index, with_limit
 from crawlnote.plans.scores import PAGE_SCORES_BY_KEY_SQL, PAGE_SCORES_SQL, page_scores, page_scores_keyed
 from crawlnote.sources.feeds import ranking_list
-from crawlnote.sources.sinks import csv_options, write_csv
+from crawlnote.sources.sinks import with_csv, with_csv_per_term
 from crawlnote.sources.tables import read_table
 
 LOOKUP_COLUMNS = ["surt_host_name", "crawl", "hcrank10", "webgraph_outdegree", "webgraph_indegree"]
@@ -46,9 +46,7 @@ def host_history_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_
     key, tld = normalize_term(term)
     idx = host_lookup(host_index(spark, data_dir, index), key, tld)
     out = _with_degrees(spark, data_dir, idx).select(*LOOKUP_COLUMNS).orderBy("crawl")
-    if output:
-        write_csv(out, output, single_file=True)
-    return out
+    return with_csv(out, output, single_file=True)
 
 
 def host_prefix_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
@@ -57,9 +55,7 @@ def host_prefix_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_T
     key, tld = normalize_term(term)
     idx = prefix_lookup(host_index(spark, data_dir, index), key, tld)
     out = _with_degrees(spark, data_dir, idx).select(*LOOKUP_COLUMNS).orderBy(F.desc_nulls_last("hcrank10"))
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output, order=[F.desc_nulls_last("hcrank10")])
 
 
 def host_subtree_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
@@ -68,31 +64,23 @@ def host_subtree_lookup(spark: SparkSession, data_dir: str, term: str = DEFAULT_
     key, _ = normalize_term(term)
     idx = subtree_lookup(host_index(spark, data_dir, index), key)
     out = _with_degrees(spark, data_dir, idx).select(*LOOKUP_COLUMNS).orderBy("surt_host_name", "crawl")
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output, order=["surt_host_name", "crawl"])
 
 
 def batch_prefix_lookup(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_TERMS,
                         limit: int = 100, output: str | None = None) -> DataFrame:
     """Many prefix lookups in one scan of the index.
 
-    Per term, the top ``limit`` hosts by rank (0: all).  With ``output``,
-    each term's rows are written as CSV into ``output/term=<term>``; terms
-    that fail normalization are reported on stderr and give no rows.
+    Per term, the top ``limit`` hosts by rank (0: all).  Each term's rows are
+    also written as CSV into ``output/term=<term>``, a term without a match as a
+    header alone; terms that fail normalization are reported on stderr and give
+    no rows.
     """
     order = [F.desc_nulls_last("hcrank10"), F.asc("surt_host_name"), F.asc("crawl")]
-    rows, _bad = run_batch_lookup(spark, host_index(spark, data_dir), terms, order, limit,
-                                  annotate=lambda df: _with_degrees(spark, data_dir, df))
-    out = rows.select("term", *LOOKUP_COLUMNS)
-    if output:
-        write_csv_per_term(out, output)
-    return out
-
-
-def write_csv_per_term(df: DataFrame, output: str, mode: str = "errorifexists") -> None:
-    """One CSV result folder per term, ``output/term=<term>``."""
-    df.write.mode(mode).partitionBy("term").options(**csv_options()).csv(output)
+    rows, bad = run_batch_lookup(spark, host_index(spark, data_dir), terms, order, limit,
+                                 annotate=lambda df: _with_degrees(spark, data_dir, df))
+    answered = [t for t in dict.fromkeys(terms) if t not in dict(bad)]
+    return with_csv_per_term(rows.select("term", *LOOKUP_COLUMNS), answered, output)
 
 
 def normalize_lookup_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +140,7 @@ def medical_hosts_in_crawl(spark: SparkSession, data_dir: str, crawl: str = DEFA
     cols = ["gneissweb_technology", "gneissweb_science", "gneissweb_education", "gneissweb_medical"]
     joined = annotate_index(idx, topics, ["surt_host_name", "crawl"], cols, join_type="inner")
     out = joined.where(F.col("gneissweb_medical") > 0.5).select("surt_host_name", "crawl", "hcrank", "hcrank10", *cols)
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output)
 
 
 def medical_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -166,9 +152,7 @@ def medical_captures(spark: SparkSession, data_dir: str, output: str | None = No
                             join_type="inner")
     out = joined.where(F.col("gneissweb_medical") > 0.5).select("url_surtkey", "crawl", "fetch_time",
                                                                   "warc_filename", *cols)
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output)
 
 
 def top_ranked_domains(spark: SparkSession, data_dir: str, k: int = 100, output: str | None = None) -> DataFrame:
@@ -179,9 +163,7 @@ def top_ranked_domains(spark: SparkSession, data_dir: str, k: int = 100, output:
                             {"left": ["url_host_registered_domain"], "right": ["domain"]}, ["rank"])
     out = (joined.where(F.col("rank").isNotNull()).select("surt_host_name", "crawl", "rank")
            .orderBy("rank", "surt_host_name", "crawl").limit(k))
-    if output:
-        write_csv(out, output, single_file=True)
-    return out
+    return with_csv(out, output, single_file=True)
 
 
 def stacked_annotations_top_k(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL, k: int = 100,
@@ -204,9 +186,7 @@ def stacked_annotations_top_k(spark: SparkSession, data_dir: str, crawl: str = D
            .select("surt_host_name", "crawl", "hcrank10", "webgraph_indegree", "webgraph_outdegree",
                    "gneissweb_medical", "fineweb_edu_avg_score", "abuse_urlhaus_malware", "abuse_ut1_phishing")
            .orderBy(F.desc("webgraph_indegree"), "surt_host_name").limit(k))
-    if output:
-        write_csv(out, output, single_file=True)
-    return out
+    return with_csv(out, output, single_file=True)
 
 
 def annotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Index reports: registered-domain rollups and crawl-to-crawl host churn.
+"""Index reports: registered-domain rollups, changes between crawls and between
+list builds, and the newest captures of institutions.
 
-Both are grouped aggregations that combine map-side before their shuffle, so
+The rollups are grouped aggregations that combine map-side before their shuffle, so
 a registered domain with a large share of all hosts (a hosting domain with
 user subdomains) reaches its reducer as one partial row per task.
 """
@@ -10,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlnote.plans.common import annotate_index, host_index
+from crawlnote.plans.abuse import ABUSE_FLAGS, abuse_annotation
+from crawlnote.plans.common import annotate_index, host_index, url_index
+from crawlnote.plans.institutions import INSTITUTIONS_SQL, institutions_annotation
+from crawlnote.sources.sinks import with_csv
 from crawlnote.sources.tables import read_table
 
 
@@ -58,6 +62,61 @@ def crawl_host_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("persisted", "appeared", "disappeared")])
 
 
+def link_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link degrees of every host in each crawl against the last earlier crawl
+    that has it, to find hosts that gain or lose links suddenly."""
+    host = Window.partitionBy("surt_host_name")
+    before = host.orderBy("_nth").rangeBetween(-1, -1)
+    graph = (read_table(spark, data_dir, "web_graph").where(F.col("surt_host_name").isNotNull() & F.col("crawl").isNotNull())
+             .withColumn("_nth", F.dense_rank().over(host.orderBy("crawl"))))
+    last = F.min(F.struct("crawl", "webgraph_indegree", "webgraph_outdegree")).over(before)
+    return graph.withColumn("_last", last).where(F.col("_nth") > 1).select(
+        "surt_host_name", "crawl", F.col("_last.crawl").alias("previous_crawl"),
+        "webgraph_indegree", (F.col("webgraph_indegree") - F.col("_last.webgraph_indegree")).alias("indegree_change"),
+        "webgraph_outdegree", (F.col("webgraph_outdegree") - F.col("_last.webgraph_outdegree")).alias("outdegree_change"))
+
+
+def build_changes(lines: DataFrame) -> DataFrame:
+    """Hosts that each build of the abuse annotation adds and drops against the
+    build before it.
+
+    ``lines`` are feed lines with the name of their ``build``; builds follow each
+    other by name.  ``flags`` are those of the build that holds the host.  Every
+    host of a build counts once for that build and once for the next one; where
+    only one of the two counts arrives, the host has come or gone.
+    """
+    builds = [row["build"] for row in lines.select("build").distinct().orderBy("build").collect() if row["build"] is not None]
+    changes = lines.sparkSession.createDataFrame([], "build string, surt_host_name string, change string, flags array<string>")
+    for i, build in enumerate(builds):
+        hosts = abuse_annotation(lines.where(F.col("build") == build))
+        flags = F.array_compact(F.array(*(F.when(F.bool_or(flag), F.lit(flag)) for flag in sorted(ABUSE_FLAGS))))
+        hosts = hosts.groupBy("surt_host_name").agg(flags.alias("flags"))
+        for at, change in ((i, "added"), (i + 1, "dropped")):
+            if 0 < at < len(builds):
+                changes = changes.union(hosts.select(F.lit(builds[at]), "surt_host_name", F.lit(change), "flags"))
+    return (changes.groupBy("build", "surt_host_name")
+            .agg(F.count("*").alias("n"), F.any_value("change").alias("change"), F.any_value("flags").alias("flags"))
+            .where("n = 1").drop("n"))
+
+
+def annotation_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn of the abuse lists from build to build, to review before publishing."""
+    return build_changes(read_table(spark, data_dir, "list_builds"))
+
+
+def newest_page_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The newest stored capture of every page on an institution's domain and the
+    archive file that holds it, to plan an extraction.  On equal times the first
+    file name wins, then the first crawl."""
+    domains = institutions_annotation(spark, data_dir).select(F.col("domain").alias("url_host_registered_domain"))
+    stored = url_index(spark, data_dir).where((F.col("subset") == "warc") & F.col("warc_filename").isNotNull())
+    age = F.coalesce(-F.unix_micros(F.col("fetch_time").cast("timestamp")), F.lit(2**63 - 1))
+    newest = F.min(F.struct(age.alias("age"), "warc_filename", "crawl", "fetch_time")).alias("newest")
+    out = (stored.join(domains, "url_host_registered_domain", "left_semi").groupBy("url_surtkey").agg(newest)
+           .select("url_surtkey", "newest.crawl", "newest.fetch_time", "newest.warc_filename"))
+    return with_csv(out, output)
+
+
 # Reference SQL (DuckDB dialect, tables as views).
 REGISTERED_DOMAIN_ROLLUP_SQL = """
 SELECT h.crawl, h.url_host_registered_domain, count(*)::BIGINT AS hosts,
@@ -83,3 +142,19 @@ SELECT p.crawl, p.previous_crawl,
          AS disappeared
 FROM pairs p
 """
+
+LINK_GROWTH_SQL = """
+SELECT g.surt_host_name, g.crawl, p.crawl AS previous_crawl,
+       g.webgraph_indegree, g.webgraph_indegree - p.webgraph_indegree AS indegree_change,
+       g.webgraph_outdegree, g.webgraph_outdegree - p.webgraph_outdegree AS outdegree_change
+FROM web_graph g JOIN (SELECT DISTINCT * FROM web_graph) p ON p.surt_host_name = g.surt_host_name
+WHERE p.crawl = (SELECT max(e.crawl) FROM web_graph e WHERE e.surt_host_name = g.surt_host_name AND e.crawl < g.crawl)
+"""
+
+NEWEST_PAGE_CAPTURES_SQL = f"""
+SELECT url_surtkey, crawl, fetch_time, warc_filename
+FROM url_index
+WHERE subset = 'warc' AND warc_filename IS NOT NULL
+  AND url_host_registered_domain IN (SELECT domain FROM ({INSTITUTIONS_SQL}))
+QUALIFY row_number() OVER (PARTITION BY url_surtkey ORDER BY fetch_time DESC NULLS LAST, warc_filename, crawl) = 1
+"""

@@ -27,11 +27,11 @@ from crawlnote.sources.tables import read_table
 
 
 def partitioned_index_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the host index partitioned by crawl and scan the folder back,
-    with ``crawl`` rebuilt from the folder names."""
+    """Write the host index partitioned by crawl and read its files back one by
+    one, with ``crawl`` rebuilt from the folder names."""
     root = output or scratch_dir(spark, "host-index-by-crawl")
     write_partitioned(read_table(spark, data_dir, "host_index"), root, ["crawl"])
-    df = read_partitioned(spark, root)
+    df = read_partitioned(spark, root, [f"{root}/{file}" for file in data_files(spark, root)])
     return df.select("surt_host_name", "crawl", "url_host_tld", "url_host_registered_domain", "hcrank", "hcrank10")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crawlnote.functions.keys import host_key
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key
 from crawlnote.session import scratch_dir
-from crawlnote.sources.sinks import write_csv, write_sorted_annotation
+from crawlnote.sources.sinks import with_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
 SPAM_FEEDS = ["wikipedia_spam", "wikipedia_shortener"]
@@ -86,9 +86,7 @@ def shortener_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRA
     idx = host_index(spark, data_dir).where(F.col("crawl") == F.lit(crawl))
     joined = annotate_index(idx, spam_flags(spark, data_dir), "surt_host_name", ["wikipedia_shortener"])
     out = joined.where(F.col("wikipedia_shortener")).select("surt_host_name", "crawl", "wikipedia_shortener")
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output)
 
 
 def spam_ranked_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL,
@@ -102,9 +100,7 @@ def spam_ranked_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_C
     step2 = annotate_index(step1, spam_flags(spark, data_dir), "surt_host_name", ["wikipedia_spam"])
     out = step2.where(F.col("wikipedia_spam") & (F.col("hcrank10") > 5) & (F.col("crawl") == F.lit(crawl))).select(
         "surt_host_name", "crawl", "wikipedia_spam", "hcrank10", "webgraph_outdegree", "webgraph_indegree")
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output)
 
 
 # Reference SQL (DuckDB dialect, tables as views).

@@ -15,7 +15,7 @@ from crawlnote.functions.keys import host_key, url_key
 from crawlnote.functions.text import category_label, tag_label
 from crawlnote.plans.common import annotate_index, host_index, sql_host_key, sql_url_key, url_index
 from crawlnote.session import scratch_dir
-from crawlnote.sources.sinks import write_csv, write_sorted_annotation
+from crawlnote.sources.sinks import with_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
 TAG_SCHEMA = "map<string, struct<urls: array<string>>>"
@@ -89,9 +89,7 @@ def multi_tag_hosts(spark: SparkSession, data_dir: str, k: int = 50, output: str
                             ["domain", "categories"])
     out = joined.where(F.size(F.coalesce(F.col("categories"), F.array())) > 1).select(
         "surt_host_name", "domain", "categories").limit(k)
-    if output:
-        write_csv(out, output, single_file=True)
-    return out
+    return with_csv(out, output, single_file=True)
 
 
 def tagged_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -99,9 +97,7 @@ def tagged_captures(spark: SparkSession, data_dir: str, output: str | None = Non
     joined = annotate_index(url_index(spark, data_dir), url_tag_rows(spark, data_dir),
                             {"left": ["url_surtkey"], "right": ["surt_url_key"]}, ["url", "categories"])
     out = joined.where(F.col("categories").isNotNull()).select("url_surtkey", "crawl", "fetch_time", "url", "categories")
-    if output:
-        write_csv(out, output)
-    return out
+    return with_csv(out, output)
 
 
 def label_from_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from functools import reduce
 from typing import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,10 +124,27 @@ def read_documents(spark: SparkSession, paths, source: str, list_id: str) -> Dat
 
 
 def read_union_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Read every Parquet file under ``root`` (recursively), merging schemas
-    by column name; a column a file lacks is NULL in its rows."""
-    return (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").parquet(root))
+    """Read every Parquet file under ``root`` (recursively), merging schemas by
+    column name; a column a file lacks is NULL in its rows, and where types
+    differ the wider one holds (``int`` and ``bigint`` give ``bigint``).
+    Columns named by ``column=value`` folders are kept.
+
+    Files are read in one scan per schema.  A folder's files mostly agree, so
+    schemas are taken per folder, and per file only where they conflict.
+    """
+    merged = spark.read.option("mergeSchema", "true").option("basePath", root)
+    folders, scans = defaultdict(list), defaultdict(list)
+    for file in nested_files(spark, root):
+        folders[file.rsplit("/", 1)[0]].append(file)
+    for folder, files in sorted(folders.items()):
+        try:
+            scans[merged.parquet(*files).schema.json()] += files
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            for file in files:
+                scans[merged.parquet(file).schema.json()].append(file)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (merged.parquet(*files) for files in scans.values()))
 
 
 # ---------------------------------------------------------------------------

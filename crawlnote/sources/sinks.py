@@ -3,6 +3,7 @@
 * :func:`write_csv` writes a query result as CSV with a header, quoting the
   way common CSV readers expect (doubled quotes, padding kept), timestamps in
   ``yyyy-MM-dd HH:mm:ss[.ffffff]`` form and nested values as JSON text.
+* :func:`with_csv` writes a query's result that way and returns it.
 * :func:`write_parquet_counted` writes Parquet and reports rows and columns,
   counting rows with an observed metric during the same write (no second job).
 * :func:`write_sorted_annotation` range-partitions an annotation by its key
@@ -20,11 +21,14 @@ from __future__ import annotations
 
 import sys
 from typing import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crawlnote.session import scratch_dir
+
 
 def _flatten_for_text(df: DataFrame) -> DataFrame:
     cols = []
@@ -64,6 +68,49 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**csv_options(sep)).csv(path)
 
 
+def _computed_once(rows: DataFrame, order: Sequence = ()) -> DataFrame:
+    """``rows`` from a table written for them, so that later uses don't repeat the query."""
+    path = scratch_dir(rows.sparkSession, "result")
+    rows.write.parquet(path)
+    kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return kept.orderBy(*order) if order else kept
+
+
+def with_csv(rows: DataFrame, output: str | None = None, single_file: bool = False, order: Sequence = ()) -> DataFrame:
+    """Write a query's result as CSV and return it; the query runs once.
+
+    The CSV goes to ``output``, or to a new folder under the checkpoint folder,
+    which is then named on stderr.  An empty ``output`` writes nothing and leaves
+    the query lazy.  ``order`` repeats the order of a result in several files.
+    """
+    if output == "":
+        return rows
+    kept = _computed_once(rows.coalesce(1) if single_file else rows, order)
+    write_csv(kept, _named(rows, output), single_file)
+    return kept
+
+
+def with_csv_per_term(rows: DataFrame, terms: Sequence[str], output: str | None = None) -> DataFrame:
+    """As :func:`with_csv`, with one CSV folder ``term=<term>`` for each of ``terms``,
+    the values that the column ``term`` can have."""
+    if output == "":
+        return rows
+    kept, path = _computed_once(rows), _named(rows, output)
+    kept.write.partitionBy("term").options(**csv_options()).csv(path)
+    found = {row["term"] for row in kept.select("term").distinct().collect()}  # some of the caller's terms
+    for term in terms:
+        if term not in found:
+            write_csv(kept.drop("term").limit(0), f"{path}/term={quote(term, safe=' ,')}", single_file=True)
+    return kept
+
+
+def _named(rows: DataFrame, output: str | None) -> str:
+    path = output or scratch_dir(rows.sparkSession, "csv")
+    if not output:
+        print(f"result as CSV: {path}", file=sys.stderr)
+    return path
+
+
 def write_parquet_counted(df: DataFrame, path: str, mode: str = "errorifexists", report: bool = True) -> tuple[int, int]:
     """Write ``df`` as Parquet; return and print ``(rows, columns)``."""
     obs = Observation("written")

@@ -20,9 +20,9 @@ def formatted(df):
 
 
 def test_lookup_filters_reach_both_scans(spark, sf_small):
-    text = formatted(lookups.host_prefix_lookup(spark, sf_small))
+    text = formatted(lookups.host_prefix_lookup(spark, sf_small, output=""))
     assert text.count("StringStartsWith(surt_host_name,com,example)") == 2
-    text = formatted(lookups.host_history_lookup(spark, sf_small))
+    text = formatted(lookups.host_history_lookup(spark, sf_small, output=""))
     assert text.count("EqualTo(surt_host_name,com,example)") == 2
 
 
@@ -51,10 +51,16 @@ def test_no_python_in_key_derivation(spark, sf_small):
 
 
 def test_batch_lookup_limits_before_shuffle(spark, sf_small):
-    text = formatted(lookups.batch_prefix_lookup(spark, sf_small))
+    text = formatted(lookups.batch_prefix_lookup(spark, sf_small, output=""))
     assert text.count("WindowGroupLimit") >= 2
 
 
+def test_batch_lookup_filters_reach_the_scan(spark, sf_small):
+    text = formatted(lookups.batch_prefix_lookup(spark, sf_small, terms=["example.com", "example.org"], output=""))
+    assert "In(url_host_tld, [com,org])" in text
+    assert "Or(StringStartsWith(surt_host_name,com,example),StringStartsWith(surt_host_name,org,example))" in text
+
+
 def test_domain_rollup_aggregates_before_join(spark, sf_small):
     text = formatted(abuse.flagged_captures_per_crawl(spark, sf_small))
     join_at = text.index("Join")

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from crawlnote.plans import abuse, lookups, reliability, scans
+from crawlnote.plans import abuse, lookups, reliability, reports, scans
+from crawlnote.sources.scans import read_union_by_name
 from crawlnote.sources.scans import (
     pruned_paths,
     read_manifest_pruned,
@@ -114,10 +115,11 @@ def test_read_sources(spark, tmp):
 
 
 def test_batch_lookup_writes_one_folder_per_term(spark, sf_small, tmp):
-    lookups.batch_prefix_lookup(spark, sf_small, terms=["org", "example.com", "bad,,"], limit=3,
+    lookups.batch_prefix_lookup(spark, sf_small, terms=["org", "example.com", "nobody.example.com", "bad,,"], limit=3,
                                 output=os.path.join(tmp, "b"))
     folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(tmp, "b", "term=*")))
-    assert folders == ["term=example.com", "term=org"]
+    assert folders == ["term=example.com", "term=nobody.example.com", "term=org"]
+    assert spark.read.option("header", True).csv(os.path.join(tmp, "b", "term=nobody.example.com")).columns[0] == "surt_host_name"
 
 
 def test_union_by_name_and_partition_scan(spark, sf_small, tmp):
@@ -198,3 +200,39 @@ def test_documents_from_files(spark, sf_small, tmp):
     want = sorted((r.position, r.domain_no, r.source_name, r.domain) for r in template_entries(
         read_table(spark, sf_small, "source_pages").where("list_id = 'fr'")).collect())
     assert got == want and want
+
+
+def test_queries_write_their_result_as_csv(spark, sf_small, tmp, capfd):
+    path = os.path.join(tmp, "ranked")
+    rows = lookups.top_ranked_domains(spark, sf_small, output=path).collect()
+    back = spark.read.option("header", True).csv(path).collect()
+    assert [tuple(map(str, row)) for row in rows] == [tuple(row) for row in back] and rows
+    lookups.top_ranked_domains(spark, sf_small)
+    assert "result as CSV: " in capfd.readouterr().err
+
+
+def test_merging_files_widens_types_and_keeps_partitions(spark, tmp):
+    rows = spark.range(2)
+    rows.selectExpr("cast(id AS int) AS n", "'a' AS only_here").write.parquet(os.path.join(tmp, "m", "part=x"))
+    rows.selectExpr("id + 5000000000 AS n").write.parquet(os.path.join(tmp, "m", "part=y"))
+    rows.selectExpr("id + 0.5D AS n").write.mode("append").parquet(os.path.join(tmp, "m", "part=y"))
+    merged = read_union_by_name(spark, os.path.join(tmp, "m"))
+    found = {(row["part"], row["n"], row["only_here"]) for row in merged.collect()}
+    assert found == {("x", 0.0, "a"), ("x", 1.0, "a"), ("y", 5e9, None), ("y", 5e9 + 1, None), ("y", 0.5, None), ("y", 1.5, None)}
+
+
+def test_changes_between_list_builds(spark):
+    # Feed lines made up for this test.
+    lines = [("b1", "ut1/malware", "Old.example.com"), ("b1", "ut1/malware", "stays.example.com"),
+             ("b2", "ut1/phishing", "www.stays.example.com"), ("b2", "ut1/phishing", "new.example.com"),
+             ("b2", "ut1/malware", "new.example.com"), ("b3", "ut1/malware", "old.example.com"), ("b3", "ut1/malware", "no-host")]
+    table = spark.createDataFrame([(b, feed, "f", i, line) for i, (b, feed, line) in enumerate(lines)],
+                                  "build string, feed string, file string, line_no long, line string")
+    found = {(r.build, r.surt_host_name, r.change, *r.flags) for r in reports.build_changes(table).collect()}
+    assert found == {
+        ("b2", "com,example,old", "dropped", "abuse_ut1_malware"),
+        ("b2", "com,example,new", "added", "abuse_ut1_malware", "abuse_ut1_phishing"),
+        ("b3", "com,example,new", "dropped", "abuse_ut1_malware", "abuse_ut1_phishing"),
+        ("b3", "com,example,stays", "dropped", "abuse_ut1_phishing"),
+        ("b3", "com,example,old", "added", "abuse_ut1_malware")}
+    assert reports.build_changes(table.limit(0)).count() == 0
