@@ -22,7 +22,8 @@ def csv_fields(line) -> Column:
     has no such field or an empty one."""
     line = line if isinstance(line, Column) else F.col(line)
     row = F.from_csv(line, ", ".join(f"{name} string" for name in _FIELDS), {"escape": '"', "maxCharsPerColumn": "-1"})
-    return F.array(*(row[name] for name in _FIELDS))
+    # Through a lambda, the line is parsed once and the generated code stays small.
+    return F.get(F.transform(F.array(row), lambda fields: F.array(*(fields[name] for name in _FIELDS))), 0)
 
 
 def _python_strip(c: Column) -> Column:
@@ -42,8 +43,8 @@ def feed_label(feed) -> Column:
 
 def urlhaus_hosts(lines: DataFrame) -> DataFrame:
     """Hosts of a ``#``-commented CSV feed whose third field is a URL."""
-    rows = lines.where(~F.col("line").startswith("#")).select("feed", csv_fields("line").alias("f"))
-    return rows.select("feed", hostname(F.get("f", 2)).alias("host"))
+    rows = lines.where(~F.col("line").startswith("#")).select("feed", F.get(csv_fields("line"), 2).alias("url"))
+    return rows.select("feed", hostname("url").alias("host"))
 
 
 def header_csv_hosts(lines: DataFrame, column: str = "url") -> DataFrame:
@@ -56,7 +57,8 @@ def header_csv_hosts(lines: DataFrame, column: str = "url") -> DataFrame:
     first = lines.groupBy("file").agg(F.min("line_no").alias("first_no"), F.min_by("line", "line_no").alias("header"))
     headers = first.select("file", "first_no", F.array_position(csv_fields("header"), column).cast("int").alias("at"))
     body = lines.join(headers, "file").where((F.col("line_no") > F.col("first_no")) & (F.col("at") > 0))
-    return body.select("feed", hostname(F.get(csv_fields("line"), F.col("at") - 1)).alias("host"))
+    urls = body.select("feed", F.get(csv_fields("line"), F.col("at") - 1).alias("url"))
+    return urls.select("feed", hostname("url").alias("host"))
 
 
 def domain_line_hosts(lines: DataFrame) -> DataFrame:
