@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.sources.tables import read_table
 
-# Notices that authors put into their texts, by SPDX identifier.
+# Notices that authors put into their texts, by SPDX identifier.  "BSD-style" stands
+# for the sentence with which several licences open, "All-Rights-Reserved" for none.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -22,20 +21,52 @@ NOTICES = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "Licensed under the MIT License.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+                "use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+        "This work is marked with CC0 1.0 Universal.",
+    ],
+    "BSD-style": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                  "that the following conditions are met"],
+    "All-Rights-Reserved": ["All rights reserved."],
+}
+
+_GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"), "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"), "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"), "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+NOTICES |= {licence: [
+    f"This work is licensed under the {name}, version {version}.",
+    f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
+    f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+] for licence, (name, version) in _GNU.items()}
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+NOTICES |= {f"CC-{kind}-{version}": [
+    f"Licensed under CC {kind} {version}.",
+    f"This work is licensed under a Creative Commons {name} {version} {reach} License.",
+    f"Licensed under the Creative Commons {name} {version} {reach} License.",
+] for kind, name in _CREATIVE_COMMONS.items() for version, reach in (("4.0", "International"), ("3.0", "Unported"))}
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 8
@@ -53,18 +84,24 @@ def shingle_hashes(words) -> Column:
     return F.when(last >= 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
-def windows(rows: DataFrame) -> DataFrame:
-    """One row per window of two neighbouring shingles, so of six words, of the
-    array ``hashes``: its place ``at`` and its MinHash in ``band0``, ``band1`` ...
+def windows(rows: DataFrame, short: Sequence[int] = ()) -> DataFrame:
+    """One row per word of the array ``words``, with its place ``at`` and the keys
+    by which notices are found there.
 
-    Each band takes the smaller shingle hash under its own permutation (xor with a
-    constant).  The last window holds one shingle only."""
-    pairs = F.arrays_zip(F.col("hashes").alias("here"), F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(0))).alias("there"))
+    ``band0``, ``band1`` ... are the MinHash of the window of two neighbouring
+    shingles (``hashes``), so of six words, that starts with the word.  Each band
+    takes the smaller shingle hash under its own permutation (xor with a constant).
+    The last window holds one shingle only, and the four words after its first have
+    none.  For each length in ``short``, ``run1``, ``run2`` ... is the hash of as
+    many words."""
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.col("hashes").alias("here"),
+                         F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(0))).alias("there"))
     here, there = F.col("_pair.here"), F.coalesce("_pair.there", "_pair.here")
     seeds = [(0x9E3779B97F4A7C15 * (band + 1)) % 2**63 for band in range(BANDS)]
     spread = rows.select("*", F.posexplode_outer(pairs).alias("at", "_pair")).filter("_pair IS NOT NULL")
-    return spread.withColumns({f"band{band}": F.least(here.bitwiseXOR(F.lit(seed)), there.bitwiseXOR(F.lit(seed)))
-                               for band, seed in enumerate(seeds)}).drop("_pair")
+    bands = {f"band{band}": F.least(here.bitwiseXOR(F.lit(seed)), there.bitwiseXOR(F.lit(seed))) for band, seed in enumerate(seeds)}
+    runs = {f"run{n}": F.xxhash64(*(F.get("words", F.col("at") + k) for k in range(n))) for n in short}
+    return spread.withColumns(bands | runs).drop("_pair")
 
 
 def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
@@ -75,11 +112,12 @@ def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity
     shingles with one of the notice's windows, so one of the two windows around it
     meets one of the 8 bands with probability 1 - (2/3)^16 = 99.8 % at least, and
     copies always do.  Retrieved notices count if at least ``similarity`` of their
-    shingles stand in the text.
+    shingles stand in the text.  Notices of fewer than five words count where all
+    their words stand in a row.
 
     Returns ``doc_id, licence, notice`` (its number within the licence),
     ``containment`` and ``first_word``, the first word of the first window that
-    retrieved it.  Null, empty and short texts contain nothing; repeated rows give
+    retrieved it.  Null and empty texts contain nothing; repeated rows give
     repeated results; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -87,20 +125,23 @@ def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity
     known = (spark.createDataFrame(rows, "licence string, notice int, text string").withColumn("words", words_of("text"))
              .withColumn("hashes", shingle_hashes("words")))
     wanted = known.select("licence", "notice", F.array_distinct("hashes").alias("wanted"))
-    names = [f"band{band}" for band in range(BANDS)]
-    own = windows(known).select("licence", "notice", *names).collect()  # a few rows per notice
-    keys = spark.createDataFrame([(band, row[name], row["licence"], row["notice"]) for row in own for band, name in enumerate(names)],
-                                 "band int, key long, licence string, notice int").distinct()
-    met = reduce(or_, (F.col(name).isin(*{row[name] for row in own}) for name in names))
+    short = sorted({len(row["words"]) for row in known.select("words").collect()} & set(range(1, SHINGLE)))
+    names = [f"band{band}" for band in range(BANDS)] + [f"run{n}" for n in short]
+    own = windows(known, short).collect()  # a few rows per notice
+    keys = {(by, row[name], row["licence"], row["notice"]) for row in own for by, name in enumerate(names)
+            if row[name] is not None and (name.startswith("band") or (row["at"], name) == (0, f"run{len(row['words'])}"))}
+    listed = [", ".join({f"{key[1]}L" for key in keys if key[0] == by}) for by in range(len(names))]
+    met = F.expr(" OR ".join(f"{name} IN ({values})" for name, values in zip(names, listed) if values))
+    keys = spark.createDataFrame(sorted(keys), "by int, key long, licence string, notice int")
 
     # The row number also keeps Spark from moving filters below the hashes, which would compute them again for each test.
     hashed = (docs.select("doc_id", words_of("text").alias("words"))
-              .select("doc_id", shingle_hashes("words").alias("hashes"), F.monotonically_increasing_id().alias("row")))
-    hits = windows(hashed).filter(met).select("*", F.posexplode(F.array(*names)).alias("band", "key"))
-    found = (hits.join(F.broadcast(keys), ["band", "key"]).groupBy("row", "doc_id", "licence", "notice")
+              .select("doc_id", "words", shingle_hashes("words").alias("hashes"), F.monotonically_increasing_id().alias("row")))
+    hits = windows(hashed, short).filter(met).select("*", F.posexplode(F.array(*names)).alias("by", "key"))
+    found = (hits.join(F.broadcast(keys), ["by", "key"]).groupBy("row", "doc_id", "licence", "notice")
              .agg(F.min("at").alias("first_word"), F.any_value("hashes").alias("hashes"))
              .join(F.broadcast(wanted), ["licence", "notice"]))
-    inside = F.size(F.array_intersect("wanted", "hashes")) / F.size("wanted")
+    inside = F.when(F.size("wanted") == 0, 1.0).otherwise(F.size(F.array_intersect("wanted", "hashes")) / F.size("wanted"))
     return (found.select("doc_id", "licence", "notice", inside.alias("containment"), "first_word")
             .filter(F.col("containment") >= similarity))
 

@@ -107,6 +107,20 @@ def test_licence_notices(spark, odd_docs, no_docs):
     assert licences.scan(odd_docs).count() == 0 and licences.scan(no_docs).count() == 0
 
 
+def test_short_notices_and_more_licences(spark):
+    texts = {
+        "All-Rights-Reserved": "All rights reserved.", "LGPL-3.0": licences.NOTICES["LGPL-3.0"][1], "AGPL-3.0": licences.NOTICES["AGPL-3.0"][1],
+        "MPL-2.0": licences.NOTICES["MPL-2.0"][1], "ISC": licences.NOTICES["ISC"][1], "CC0-1.0": "Licensed under CC0 1.0.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    rows = [(name, before + text + after) for name, text in texts.items() for before, after in (("", ""), ("Four words before it. ", " End"))]
+    rows += [("none", "all rights"), ("none", "All rights are reserved"), ("none", "rights reserved all")]
+    got = licences.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert Counter(r.doc_id for r in got if r.licence == r.doc_id) == Counter({name: 2 for name in texts})
+    assert not [r for r in got if r.doc_id == "none"]
+    assert sorted(r.first_word for r in got if r.licence == "All-Rights-Reserved") == [0, 4]
+
+
 def test_length_table(spark):
     lengths = [1, 1, 4, 9, None]
     rows = token_counts.length_table(spark.createDataFrame([("s", n) for n in lengths], "source string, tokens long"), "source").collect()
