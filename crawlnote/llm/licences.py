@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,62 +12,82 @@ from crawlnote.sources.tables import read_table
 
 # Notices that authors put into their texts, by SPDX identifier.  "BSD-style" stands
 # for the sentence with which several licences open, "All-Rights-Reserved" for none.
+# Words in square brackets tell a licence from others with nearly the same notice.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "documentation files (the \"Software\"), to [deal in the Software] without restriction",
         "Licensed under the MIT License.",
     ],
+    "NCSA": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             "documentation files (the \"Software\"), to [deal with the Software] without restriction"],
     "ISC": [
         "Licensed under the ISC License.",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "[hereby granted, provided that] the above copyright notice and this permission notice appear in all copies.",
     ],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "[hereby granted. THE SOFTWARE IS] PROVIDED \"AS IS\""],
     "MPL-2.0": [
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "Licensed under the Mozilla Public License, [version 2.0].",
+        "This Source Code Form is subject to the terms of the Mozilla Public [License, v. 2.0]. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+    "MPL-1.1": ["The contents of this file are subject to the [Mozilla Public] License [Version 1.1] (the \"License\"); you may not "
                 "use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"],
     "CC0-1.0": [
         "Licensed under CC0 1.0.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
-        "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
-        "This work is marked with CC0 1.0 Universal.",
+        "This work is licensed under a Creative Commons [CC0 1.0] Universal License.",
+        "This work is marked with [CC0 1.0] Universal.",
     ],
     "BSD-style": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                   "that the following conditions are met"],
     "All-Rights-Reserved": ["All rights reserved."],
 }
 
+_BINARY = ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+           "disclaimer in the documentation and/or other materials provided with the ")
+_ENDORSE = "used to endorse or promote products derived from this software without specific prior written permission."
+NOTICES |= {
+    "BSD-2-Clause": [_BINARY + "[distribution. THIS SOFTWARE IS] PROVIDED BY"],
+    "BSD-3-Clause": [
+        _BINARY + "[distribution. 3. Neither] the name of the copyright holder nor the names of its contributors may be " + _ENDORSE,
+        _BINARY + "[distribution. Neither] the name of the copyright holder nor the names of its contributors may be " + _ENDORSE,
+        _BINARY + "[distribution. 3. The name] of the author may not be " + _ENDORSE,
+    ],
+    "BSD-4-Clause": ["All advertising materials mentioning features or use of this software must display the following "
+                     "acknowledgement: This [product includes software developed by]"],
+}
+
 _GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"), "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.0": ("GNU Library General Public License", "2"), "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"), "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.0": ("Library", "2"), "LGPL-2.1": ("Lesser", "2.1"),
+    "LGPL-3.0": ("Lesser", "3"), "AGPL-3.0": ("Affero", "3"),
 }
 NOTICES |= {licence: [
-    f"This work is licensed under the {name}, version {version}.",
-    f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
-    f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
-] for licence, (name, version) in _GNU.items()}
+    f"This work is licensed under the [GNU {kind}] {'' if kind == 'General' else 'General '}Public License, [version {version}].",
+    f"This program is free software: you can redistribute it and/or modify it under the terms of the [GNU {kind}] "
+    f"{'' if kind == 'General' else 'General '}Public License as published by the Free Software Foundation, either "
+    f"[version {version} of] the License, or (at your option) any later version.",
+] for licence, (kind, version) in _GNU.items()}
 
 _CREATIVE_COMMONS = {
-    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
 }
+_REACH = {"4.0": ("International", "NoDerivatives"), "3.0": ("Unported", "NoDerivs")}
 NOTICES |= {f"CC-{kind}-{version}": [
     f"Licensed under CC {kind} {version}.",
-    f"This work is licensed under a Creative Commons {name} {version} {reach} License.",
-    f"Licensed under the Creative Commons {name} {version} {reach} License.",
-] for kind, name in _CREATIVE_COMMONS.items() for version, reach in (("4.0", "International"), ("3.0", "Unported"))}
+    f"This work is licensed under a Creative Commons [{name} {version}] {reach} License.",
+    f"Licensed under the Creative Commons [{name} {version}] {reach} License.",
+] for version, (reach, whole) in _REACH.items() for kind, name in (_CREATIVE_COMMONS | {
+    "BY-ND": f"Attribution-{whole}", "BY-NC-ND": f"Attribution-NonCommercial-{whole}"}).items()}
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 8
@@ -104,6 +125,16 @@ def windows(rows: DataFrame, short: Sequence[int] = ()) -> DataFrame:
     return spread.withColumns(bands | runs).drop("_pair")
 
 
+def telling(text: str, words: list[str], hashes: list[int]) -> list[list[int]]:
+    """For each part of a notice in square brackets, the hashes of the shingles that hold it whole."""
+    found = []
+    for part in re.finditer(r"\[(.*?)\]", text):
+        marked = re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", part[1].lower())
+        places = [i for i in range(len(words)) if words[i:i + len(marked)] == marked]
+        found.append([value for i, value in enumerate(hashes) if any(i <= at <= i + SHINGLE - len(marked) for at in places)])
+    return found
+
+
 def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
     """Which notices each document of ``docs`` (``doc_id, text``) contains.
 
@@ -112,38 +143,52 @@ def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity
     shingles with one of the notice's windows, so one of the two windows around it
     meets one of the 8 bands with probability 1 - (2/3)^16 = 99.8 % at least, and
     copies always do.  Retrieved notices count if at least ``similarity`` of their
-    shingles stand in the text.  Notices of fewer than five words count where all
-    their words stand in a row.
+    shingles stand around that place, no further off than the notice is long, and
+    the words that the notice has in square brackets (five at most in each pair)
+    stand where they belong, give or take a quarter of its length.  Notices of
+    fewer than five words count where all their words stand in a row.
 
     Returns ``doc_id, licence, notice`` (its number within the licence),
-    ``containment`` and ``first_word``, the first word of the first window that
-    retrieved it.  Null and empty texts contain nothing; repeated rows give
+    ``containment`` and ``first_word``, the first word of the first place where
+    the text agrees with it.  Null and empty texts contain nothing; repeated rows give
     repeated results; other columns are ignored.
     """
     spark = docs.sparkSession
     rows = [(licence, n, text) for licence, texts in notices.items() for n, text in enumerate(texts)]
     known = (spark.createDataFrame(rows, "licence string, notice int, text string").withColumn("words", words_of("text"))
              .withColumn("hashes", shingle_hashes("words")))
-    wanted = known.select("licence", "notice", F.array_distinct("hashes").alias("wanted"))
     short = sorted({len(row["words"]) for row in known.select("words").collect()} & set(range(1, SHINGLE)))
     names = [f"band{band}" for band in range(BANDS)] + [f"run{n}" for n in short]
     own = windows(known, short).collect()  # a few rows per notice
-    keys = {(by, row[name], row["licence"], row["notice"]) for row in own for by, name in enumerate(names)
-            if row[name] is not None and (name.startswith("band") or (row["at"], name) == (0, f"run{len(row['words'])}"))}
+    keys = {}
+    for row in sorted(own, key=lambda row: -row["at"]):
+        for by, name in enumerate(names):
+            if row[name] is not None and (name.startswith("band") or (row["at"], name) == (0, f"run{len(row['words'])}")):
+                keys[by, row[name], row["licence"], row["notice"]] = row["at"]
+    wanted = [(row["licence"], row["notice"], row["hashes"], telling(row["text"], row["words"], row["hashes"])) for row in own if row["at"] == 0]
+    wanted = spark.createDataFrame(wanted, "licence string, notice int, wanted array<long>, telling array<array<long>>")
     listed = [", ".join({f"{key[1]}L" for key in keys if key[0] == by}) for by in range(len(names))]
     met = F.expr(" OR ".join(f"{name} IN ({values})" for name, values in zip(names, listed) if values))
-    keys = spark.createDataFrame(sorted(keys), "by int, key long, licence string, notice int")
+    keys = spark.createDataFrame([(*key, at) for key, at in keys.items()], "by int, key long, licence string, notice int, within int")
 
     # The row number also keeps Spark from moving filters below the hashes, which would compute them again for each test.
     hashed = (docs.select("doc_id", words_of("text").alias("words"))
               .select("doc_id", "words", shingle_hashes("words").alias("hashes"), F.monotonically_increasing_id().alias("row")))
     hits = windows(hashed, short).filter(met).select("*", F.posexplode(F.array(*names)).alias("by", "key"))
-    found = (hits.join(F.broadcast(keys), ["by", "key"]).groupBy("row", "doc_id", "licence", "notice")
-             .agg(F.min("at").alias("first_word"), F.any_value("hashes").alias("hashes"))
-             .join(F.broadcast(wanted), ["licence", "notice"]))
-    inside = F.when(F.size("wanted") == 0, 1.0).otherwise(F.size(F.array_intersect("wanted", "hashes")) / F.size("wanted"))
-    return (found.select("doc_id", "licence", "notice", inside.alias("containment"), "first_word")
-            .filter(F.col("containment") >= similarity))
+    found = hits.join(F.broadcast(keys), ["by", "key"]).join(F.broadcast(wanted), ["licence", "notice"])
+    length, start = F.size("wanted"), F.col("at") - F.col("within")
+
+    def around(slack) -> Column:
+        """The shingles from ``slack`` words before the place of the notice to as many after it."""
+        first = F.greatest(start - slack, F.lit(0))
+        return F.slice("hashes", first + 1, start + length + slack - first)
+
+    inside = F.when(length == 0, 1.0).otherwise(F.size(F.array_intersect("wanted", around(length))) / F.size(F.array_distinct("wanted")))
+    told = F.forall("telling", lambda some: F.arrays_overlap(some, around(F.floor(length / 4).cast("int") + 1)))
+    first = F.col("at") + F.when((length > 0) & ~F.array_contains("wanted", F.get("hashes", F.col("at"))), 1).otherwise(0)
+    return (found.filter(told).select("row", "doc_id", "licence", "notice", inside.alias("containment"), first.alias("first_word"))
+            .filter(F.col("containment") >= similarity).groupBy("row", "doc_id", "licence", "notice")
+            .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")).drop("row"))
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

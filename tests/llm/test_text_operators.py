@@ -121,6 +121,29 @@ def test_short_notices_and_more_licences(spark):
     assert sorted(r.first_word for r in got if r.licence == "All-Rights-Reserved") == [0, 4]
 
 
+def test_sibling_licences_keep_their_names(spark):
+    gpl2 = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+            "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version. ")
+    lgpl3 = gpl2.replace("GNU General", "GNU Lesser General").replace("version 2", "version 3")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+           "following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission. ")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    texts = [
+        (gpl2, {"GPL-2.0"}), (lgpl3 + gpl2, {"LGPL-3.0", "GPL-2.0"}), (bsd + end, {"BSD-style", "BSD-2-Clause"}),
+        (bsd + third + end, {"BSD-style", "BSD-3-Clause"}), ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 1.", set()),
+        ("This work is licensed under a Creative Commons Attribution 2.5 Generic License.", set()),
+        (gpl2 + "So much for that. " * 9 + gpl2.replace("version 2", "version 3"), {"GPL-2.0", "GPL-3.0"}),
+    ]
+    got = licences.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [{r.licence for r in got if r.doc_id == i} for i in range(len(texts))] == [want for _, want in texts]
+    assert [r.first_word for r in got if (r.doc_id, r.licence) == (7, "GPL-3.0")] == [len(re.findall(r"\w+", gpl2)) + 36]
+
+
 def test_length_table(spark):
     lengths = [1, 1, 4, 9, None]
     rows = token_counts.length_table(spark.createDataFrame([("s", n) for n in lengths], "source string, tokens long"), "source").collect()
