@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,11 @@ NOTICES |= {f"CC-{kind}-{version}": [
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 8
+# One signed 64-bit constant per band.  Each bit is set in four of the eight, another
+# four for each of the first 35 bits, so any two of these bits take all four values.
+_HALVES = [(0, *others) for others in combinations(range(1, BANDS), BANDS // 2 - 1)]
+SEEDS = [sum(1 << 63 - bit for bit in range(64) if band in _HALVES[bit % len(_HALVES)]) for band in range(BANDS)]
+SEEDS = [seed - 2**64 if seed >= 2**63 else seed for seed in SEEDS]
 
 
 def words_of(text) -> Column:
@@ -118,9 +124,8 @@ def windows(rows: DataFrame, short: Sequence[int] = ()) -> DataFrame:
     pairs = F.arrays_zip(F.col("words").alias("word"), F.col("hashes").alias("here"),
                          F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(0))).alias("there"))
     here, there = F.col("_pair.here"), F.coalesce("_pair.there", "_pair.here")
-    seeds = [(0x9E3779B97F4A7C15 * (band + 1)) % 2**63 for band in range(BANDS)]
     spread = rows.select("*", F.posexplode_outer(pairs).alias("at", "_pair")).filter("_pair IS NOT NULL")
-    bands = {f"band{band}": F.least(here.bitwiseXOR(F.lit(seed)), there.bitwiseXOR(F.lit(seed))) for band, seed in enumerate(seeds)}
+    bands = {f"band{band}": F.least(here.bitwiseXOR(F.lit(seed)), there.bitwiseXOR(F.lit(seed))) for band, seed in enumerate(SEEDS)}
     runs = {f"run{n}": F.xxhash64(*(F.get("words", F.col("at") + k) for k in range(n))) for n in short}
     return spread.withColumns(bands | runs).drop("_pair")
 
@@ -138,11 +143,11 @@ def telling(text: str, words: list[str], hashes: list[int]) -> list[list[int]]:
 def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
     """Which notices each document of ``docs`` (``doc_id, text``) contains.
 
-    Windows of a text retrieve the notices that share a MinHash band with them.  A
-    window that holds a shingle of a notice shares at least a third of its
-    shingles with one of the notice's windows, so one of the two windows around it
-    meets one of the 8 bands with probability 1 - (2/3)^16 = 99.8 % at least, and
-    copies always do.  Retrieved notices count if at least ``similarity`` of their
+    Windows of a text retrieve the notices that share a MinHash band with them.
+    Which of two hashes is smaller in a band depends on the highest bit that
+    differs.  Of the 8 bands one at least makes a hash smaller than any two others,
+    unless they agree in their first 35 bits; so a window that holds a shingle of a
+    notice always meets it.  Retrieved notices count if at least ``similarity`` of their
     shingles stand around that place, no further off than the notice is long, and
     the words that the notice has in square brackets (five at most in each pair)
     stand where they belong, give or take a quarter of its length.  Notices of

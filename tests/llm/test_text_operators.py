@@ -144,6 +144,13 @@ def test_sibling_licences_keep_their_names(spark):
     assert [r.first_word for r in got if (r.doc_id, r.licence) == (7, "GPL-3.0")] == [len(re.findall(r"\w+", gpl2)) + 36]
 
 
+def test_notices_of_five_words_are_found_everywhere(spark):
+    notices = {f"licence {i}": [f"Free under terms number {i}"] for i in range(20)}
+    rows = [(f"licence {i}", f"a{k} b{k} c{k} d{k} Free under terms number {i} e{k} f{k} g{k} h{k}") for i in range(20) for k in range(30)]
+    got = licences.scan(spark.createDataFrame(rows, "doc_id string, text string"), notices).collect()
+    assert len(got) == len(rows) and all((r.doc_id, r.first_word) == (r.licence, 4) for r in got)
+
+
 def test_length_table(spark):
     lengths = [1, 1, 4, 9, None]
     rows = token_counts.length_table(spark.createDataFrame([("s", n) for n in lengths], "source string, tokens long"), "source").collect()
