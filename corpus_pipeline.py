@@ -46,9 +46,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
-    Texts stay whole: the one document of each source at the cut comes in full."""
+    Texts stay whole: the one document of each source at the cut comes in full.
+    Documents without words, null texts among them, are left out."""
     sized = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
-    copies = (mixing.mix(sized).select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    copies = (mixing.mix(sized).select("doc_id", F.ceil(F.try_divide("taken", "size")).cast("int").alias("_copies"))
               .filter("_copies > 0"))
     repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)

@@ -1,6 +1,7 @@
 """Corpus operators on small tables built here; all texts are made up for the tests."""
 
 import hashlib
+import os
 import re
 from collections import Counter
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from crawlnote.llm import chat, licences, mixing, quality_rules, simhash, token_counts
 from crawlnote.llm.packing import pack, plan_packing
 
@@ -151,6 +153,12 @@ def test_notices_of_five_words_are_found_everywhere(spark):
     assert len(got) == len(rows) and all((r.doc_id, r.first_word) == (r.licence, 4) for r in got)
 
 
+def test_source_mix_of_texts_without_words(spark):
+    rows = [(i, text, "a") for i, text in enumerate([None, "", " \n ", "one two", "three", "four five six"])]
+    got = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert {r.doc_id for r in got} == {3, 4, 5}
+
+
 def test_length_table(spark):
     lengths = [1, 1, 4, 9, None]
     rows = token_counts.length_table(spark.createDataFrame([("s", n) for n in lengths], "source string, tokens long"), "source").collect()
