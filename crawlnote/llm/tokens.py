@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, characters with a token to tokenizers
+
+
+def words_of(text: str) -> list[str]:
+    """Parts of a text between white space as tokenizers see it."""
+    if any(map(text.__contains__, SEPARATORS)):
+        return re.findall(rf"[\S{SEPARATORS}]+", text)
+    return text.split()
 
 
 class WordEncoder:
@@ -47,7 +56,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
+        split = [words_of(text) for text in texts]
         new = [w for w in set().union(*split) if w not in self.words]
         if len(self.words) + len(new) > self.limit:
             self.words.clear()

@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from crawlnote.llm import chat, licences, mixing, quality_rules, simhash, token_counts
+from crawlnote.llm import chat, licences, mixing, quality_rules, simhash, token_counts, tokens
 from crawlnote.llm.packing import pack, plan_packing
 
 DOCS = "doc_id long, text string, score int, node string"  # two columns that operators use as names
@@ -153,6 +154,16 @@ def test_notices_of_five_words_are_found_everywhere(spark):
     assert len(got) == len(rows) and all((r.doc_id, r.first_word) == (r.licence, 4) for r in got)
 
 
+def test_token_ids_with_any_white_space():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    plain = Tokenizer.from_str(definition)
+    odd = [chr(c) for c in range(0x3001) if c < 33 or 0x7F <= c <= 0xA0 or chr(c).isspace()]
+    texts = [text for c in odd for text in (f"a{c}b", f"{c}a {c}{c} b's{c}", c)] + ["".join(f"x{c}" for c in odd)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.WordEncoder(definition).encode(texts)]
+    assert got == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_source_mix_of_texts_without_words(spark):
     rows = [(i, text, "a") for i, text in enumerate([None, "", " \n ", "one two", "three", "four five six"])]
     got = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
