@@ -8,7 +8,7 @@ the columns they came with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.llm import mixing, packing, rule_ensemble, simhash, toxicity
@@ -34,13 +34,20 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return measured.filter(model.probability() >= 0.3).select("_row.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own in ``_row``, as ids may be null or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    again = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    return kept.withColumn("_copy", F.row_number().over(again)).filter("_copy = 1").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, once.
+    One without an id is kept only if no other in its group has one."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,10 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Texts stay whole: the one document of each source at the cut comes in full.
     Documents without words, null texts among them, are left out."""
-    sized = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
-    copies = (mixing.mix(sized).select("doc_id", F.ceil(F.try_divide("taken", "size")).cast("int").alias("_copies"))
+    keyed = _keyed(docs)
+    sized = keyed.select("_row", "doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
+    copies = (mixing.mix(sized, keep=["_row"]).select("_row", F.ceil(F.try_divide("taken", "size")).cast("int").alias("_copies"))
               .filter("_copies > 0"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    repeated = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 
 

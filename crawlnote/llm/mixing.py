@@ -38,7 +38,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-        seed: int = 17) -> DataFrame:
+        seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
     """How many words of each document a mix of its sources takes.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words).  Within a source
@@ -50,9 +50,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     Returns ``doc_id, size, source_size, target, taken`` and ``source``.  A null
     source is a source like any other; sizes that are null count as 0, and such
     documents are kept with nothing taken.  Repeated rows are documents of their
-    own.  An empty table gives an empty result.  Other columns are ignored.
+    own.  An empty table gives an empty result.  Other columns are ignored, but for
+    those in ``keep``, which are returned too.
     """
-    sized = stored(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), *keep), "sizes")
     plan = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     plan = stored(plan, "targets").withColumnRenamed("source", "_source")
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "weight")
@@ -61,7 +62,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - (F.col("total") - F.col("size"))
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return ordered.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source")
+    return ordered.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source", *keep)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,6 +170,16 @@ def test_source_mix_of_texts_without_words(spark):
     assert {r.doc_id for r in got} == {3, 4, 5}
 
 
+def test_stages_with_null_and_repeated_ids(spark):
+    words = [" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcd"]
+    rows = [(None, words[0], "s"), (None, words[1], "s"), (7, words[2], "s"), (7, words[3], "s"), (5, words[3], "s"), (None, words[3], "s"), (7, words[2], "s")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = Counter((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, frame, "").collect())
+    assert kept == Counter([(None, words[0]), (None, words[1]), (7, words[2]), (5, words[3])])
+    mixed = corpus_pipeline.mix_sources(spark, frame, "").collect()
+    assert len(mixed) in (10, 11) and {tuple(r) for r in mixed} == set(rows)  # half as many again, the last one whole
+
+
 def test_length_table(spark):
     lengths = [1, 1, 4, 9, None]
     rows = token_counts.length_table(spark.createDataFrame([("s", n) for n in lengths], "source string, tokens long"), "source").collect()
