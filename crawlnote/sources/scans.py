@@ -192,7 +192,8 @@ def nested_files(spark: SparkSession, path: str) -> list[str]:
 
 def read_source(spark: SparkSession, urls: Sequence[str] | str, fmt: str | None = None,
                 options: dict | None = None) -> DataFrame:
-    """Read one or many sources in one scan.  The first URL's extension picks
+    """Read one or many sources in one scan, or in two if some JSON files hold
+    a record per line and others don't.  The first URL's extension picks
     the format unless ``fmt`` is given; CSV defaults to a header row and to
     tabs for ``.tsv``; a declared ``columns`` option (``{name: type}``) sets
     the schema, otherwise it is inferred."""
@@ -211,6 +212,10 @@ def read_source(spark: SparkSession, urls: Sequence[str] | str, fmt: str | None
             reader = reader.schema(", ".join(f"`{k}` {v}" for k, v in columns.items()))
         else:
             opts.setdefault("inferSchema", "true")
-    if fmt == "json":
-        opts.setdefault("multiLine", str(not _holds_json_lines(spark, urls[0])).lower())
+    if fmt == "json" and "multiLine" not in opts:
+        layouts = {}
+        for url in urls:
+            layouts.setdefault(str(not _holds_json_lines(spark, url)).lower(), []).append(url)
+        parts = [spark.read.format(fmt).options(**opts, multiLine=whole).load(some) for whole, some in layouts.items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return reader.options(**opts).load(urls)

@@ -236,3 +236,10 @@ def test_changes_between_list_builds(spark):
         ("b3", "com,example,stays", "dropped", "abuse_ut1_phishing"),
         ("b3", "com,example,old", "added", "abuse_ut1_malware")}
     assert reports.build_changes(table.limit(0)).count() == 0
+
+
+def test_json_arrays_and_lines_read_together(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"k": 1},\n {"k": 2}]')
+    (tmp_path / "b.json").write_text('{"k": 3, "v": "x"}\n{"k": 4}\n')
+    rows = read_source(spark, [str(tmp_path / "a.json"), str(tmp_path / "b.json")]).select("k", "v").collect()
+    assert sorted(map(tuple, rows)) == [(1, None), (2, None), (3, "x"), (4, None)]
