@@ -77,6 +77,16 @@ def lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype("int32"), pa.array(values.astype("int32")))
 
 
+def aligned_batches(batches, coders):
+    """Align batches of ``doc_id, text``, a few texts at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), 500):
+            part = batch.slice(first, 500)
+            for start, texts in in_parts([text or "" for text in part.column("text").to_pylist()], 500_000):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").slice(start, len(texts)), *align_texts(texts, *coders)],
+                                                 ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+
+
 def align(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Tokenize every text of ``docs`` (``doc_id, text``) twice and align the tokens.
 
@@ -87,17 +97,14 @@ def align(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     long texts on their own, an empty table gives no rows, and other columns are
     ignored.  ``tokenizers`` is the folder of both vocabulary files.
     """
-    files = docs.sparkSession.sparkContext.broadcast(read_files(tokenizers))
+    return run_aligner(docs, tokenizers, ALIGNED, lambda batches: batches)
 
-    def run(batches):
-        coders = both(*files.value)
-        for batch in batches:
-            ids = batch.column("doc_id")
-            for start, texts in in_parts([text or "" for text in batch.column("text").to_pylist()], 500_000):
-                yield pa.RecordBatch.from_arrays([ids.slice(start, len(texts)), *align_texts(texts, *coders)],
-                                                 ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {ALIGNED}")
+def run_aligner(docs: DataFrame, tokenizers: str | None, columns: str, then) -> DataFrame:
+    """Align ``docs`` and pass the batches on to ``then`` in the same worker."""
+    files = docs.sparkSession.sparkContext.broadcast(read_files(tokenizers))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: then(aligned_batches(batches, both(*files.value))), schema)
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,36 +112,37 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())
 
 
-def describe(aligned: DataFrame) -> DataFrame:
-    """Summarize alignments: ``doc_id``, the numbers of tokens ``n_a`` and ``n_b``,
-    ``n_groups``, ``groups_sha256`` and ``links``.
+def describe(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Align ``docs`` as :func:`align` does and return a summary of each text in place
+    of its tokens: ``n_a`` and ``n_b``, their number on both sides, ``n_groups``,
+    ``groups_sha256`` and ``links``.
 
     The digest covers the groups written as ``a1,a2|b1;a3|b2,b3`` and is empty without
     tokens.  A link is a pair of tokens that end together, the last ones of a group; it
     is written as 2^32 * (id on side a) + (id on side b).
     """
-    def run(batches):
-        number = np.array([b"%d" % i for i in range(2**17)], object)
-        for batch in batches:
-            (a, a_ends), (b, b_ends), (a_sizes, ends), (b_sizes, _) = (flat(batch.column(i)) for i in range(1, 5))
-            a_stop, b_stop, group = np.cumsum(a_sizes), np.cumsum(b_sizes), np.arange(len(a_sizes))
-            a_place = np.arange(len(a)) + np.repeat((b_stop - b_sizes)[group], a_sizes)
-            b_place = np.arange(len(b)) + np.repeat(a_stop[group], b_sizes)
-            parts = np.full(2 * (len(a) + len(b)), b",", object)  # each id and the sign after it
-            parts[2 * a_place], parts[2 * b_place] = number[a], number[b]
-            parts[2 * a_place[a_stop - 1] + 1], parts[2 * b_place[b_stop - 1] + 1] = b"|", b";"
-            stops = 2 * (a_ends + b_ends)
-            digests = [hashlib.sha256(b"".join(parts[i:j - 1].tolist())).hexdigest() if i < j else ""
-                       for i, j in zip([0, *stops.tolist()], stops.tolist())]
-            links = (a[a_stop - 1].astype("int64") << 32) + b[b_stop - 1]
-            counts = [np.diff(x, prepend=0).astype("int64") for x in (a_ends, b_ends, ends)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, counts), pa.array(digests, "string"),
-                 pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype("int32"), pa.array(links))],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
-
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    return aligned.mapInArrow(run, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")
+    return run_aligner(docs, tokenizers, "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>", summaries)
+
+
+def summaries(batches):
+    """The columns of :func:`describe` for batches of aligned texts."""
+    number = np.array([b"%d" % i for i in range(2**16)], object)
+    for batch in batches:
+        (a, a_ends), (b, b_ends), (a_sizes, ends), (b_sizes, _) = (flat(batch.column(i)) for i in range(1, 5))
+        a_stop, b_stop = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        a_place = np.arange(len(a)) + np.repeat(b_stop - b_sizes, a_sizes)
+        b_place = np.arange(len(b)) + np.repeat(a_stop, b_sizes)
+        parts = np.full(2 * (len(a) + len(b)), b",", object)  # each id and the sign after it
+        parts[2 * a_place], parts[2 * b_place] = number[a], number[b]
+        parts[2 * a_place[a_stop - 1] + 1], parts[2 * b_place[b_stop - 1] + 1] = b"|", b";"
+        stops = (2 * (a_ends + b_ends)).tolist()
+        digests = [hashlib.sha256(b"".join(parts[i:j - 1].tolist())).hexdigest() if i < j else "" for i, j in zip([0, *stops], stops)]
+        links = (a[a_stop - 1].astype("int64") << 32) + b[b_stop - 1]
+        counts = [np.diff(x, prepend=0).astype("int64") for x in (a_ends, b_ends, ends)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *map(pa.array, counts), pa.array(digests, "string"),
+             pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype("int32"), pa.array(links))],
+            ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
 
 def count_links(described: DataFrame) -> DataFrame:
@@ -176,4 +184,4 @@ def rate_links(described: DataFrame) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tokenizers' tokens of all documents, aligned, summarized and rated."""
-    return rate_links(stored(describe(align(read_table(spark, data_dir, "documents"))), "alignments"))
+    return rate_links(stored(describe(read_table(spark, data_dir, "documents")), "alignments"))

@@ -55,7 +55,7 @@ def test_same_as_a_walk_along_both_sides(spark):
     most = Counter()
     for (_, b), n in counts.items():
         most[b] = max(most[b], n)
-    got = {r.doc_id: r for r in rate_links(describe(align(frame))).collect()}
+    got = {r.doc_id: r for r in rate_links(describe(frame)).collect()}
     assert len(got) == len(want) and sum(map(bool, want.values())) >= 10
     for i, groups in want.items():
         r, links = got[i], [(a[-1], b[-1]) for a, b in groups]
@@ -74,7 +74,7 @@ def test_groups_list_all_tokens(spark):
 
 
 def test_empty_table(spark):
-    assert rate_links(describe(align(spark.createDataFrame([], DOCS)))).count() == 0
+    assert rate_links(describe(spark.createDataFrame([], DOCS))).count() == 0
 
 
 def test_shared_ends_of_random_cuts():
