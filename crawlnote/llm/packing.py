@@ -14,6 +14,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,19 +152,26 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: in
     definition = shared_definition(docs.sparkSession, tokenizer)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
 
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
     def cut(batches):
         words = encoder(definition.value)
         for batch in batches:
-            for first, texts in in_parts(batch["text"].fillna("").tolist()):
-                rows = []
-                for doc_id, ids in zip(batch["doc_id"].iloc[first:first + len(texts)], words.encode(texts)):
-                    ids += END_OF_TEXT
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[at:at + 4 * capacity]
-                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[:5 + with_ids])
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, schema + ", ids binary" * with_ids)
+            types = [batch.schema.field("doc_id").type, *kinds]
+            for at in range(0, len(batch), 500):  # texts become Python strings a few at a time
+                some = batch.slice(at, 500)
+                doc_ids = some.column("doc_id").to_pylist()
+                for first, texts in in_parts([text or "" for text in some.column("text").to_pylist()], 1_000_000):
+                    rows = []
+                    for doc_id, ids in zip(doc_ids[first:first + len(texts)], words.encode(texts)):
+                        ids += END_OF_TEXT
+                        for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                            part = ids[start:start + 4 * capacity]
+                            rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), part)[:5 + with_ids])
+                    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+
+    return docs.select("doc_id", "text").mapInArrow(cut, schema + ", ids binary" * with_ids)
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:

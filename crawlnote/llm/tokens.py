@@ -32,7 +32,7 @@ class WordEncoder:
 
     MARK = "\x01"
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit, self.words = Tokenizer.from_str(definition), limit, {}
