@@ -20,7 +20,7 @@ from crawlnote.session import ensure_checkpoint_dir
 
 
 def walk(edges: DataFrame, roots: DataFrame, max_depth: int, skip: Sequence[str] = (),
-         checkpoint: bool = True) -> DataFrame:
+         checkpoint: bool = True, mark: Sequence[str] = ()) -> DataFrame:
     """Categories reachable from each root within ``max_depth`` levels.
 
     ``edges``: ``wiki, parent, child``; ``roots``: ``wiki, label, category``
@@ -28,6 +28,10 @@ def walk(edges: DataFrame, roots: DataFrame, max_depth: int, skip: Sequence[str]
     depth of every reachable ``(wiki, label, category)``.  Categories in
     ``skip`` are never entered at any depth.
 
+    Categories in ``mark`` are entered, and everything below them is told apart: the
+    result then has a column ``marked``, true for what is reached through one of them,
+    and a row for either way if there are both.
+
     With ``checkpoint`` each round's visited set is checkpointed to the
     session's checkpoint folder, so later rounds start from stored data
     instead of re-running every earlier round, and a lost executor only
@@ -42,12 +46,17 @@ def walk(edges: DataFrame, roots: DataFrame, max_depth: int, skip: Sequence[str]
     start = roots.select("wiki", "label", "category").distinct()
     if skip:
         start = start.where(~F.col("category").isin(*skip))
+    state = ["wiki", "label", "category"]
+    if mark:
+        state.append("marked")
+        start = start.withColumn("marked", F.col("category").isin(*mark))
     visited = start.withColumn("depth", F.lit(1))
     frontier = start
     for depth in range(2, max_depth + 1):
-        step = frontier.withColumnRenamed("category", "parent").join(e, ["wiki", "parent"]).select(
-            "wiki", "label", F.col("child").alias("category")).distinct()
-        frontier = step.join(visited, ["wiki", "label", "category"], "left_anti")
+        step = frontier.withColumnRenamed("category", "parent").join(e, ["wiki", "parent"]).withColumnRenamed("child", "category")
+        if mark:
+            step = step.withColumn("marked", F.col("marked") | F.col("category").isin(*mark))
+        frontier = step.select(*state).distinct().join(visited, state, "left_anti")
         visited = visited.unionByName(frontier.withColumn("depth", F.lit(depth)))
         if checkpoint and depth < max_depth:
             visited = visited.checkpoint()

@@ -17,7 +17,7 @@ from crawlnote.functions.keys import host_key
 from crawlnote.session import scratch_dir
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, sql_hostname, url_index
 from crawlnote.sources.feeds import feed_hosts as parse_feed_hosts
-from crawlnote.sources.feeds import feed_label
+from crawlnote.sources.feeds import feed_label, line_verdicts
 from crawlnote.sources.sinks import flag_counts, print_counts, with_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
@@ -128,6 +128,19 @@ def sorted_annotation_write(spark: SparkSession, data_dir: str, output: str | No
     return spark.read.parquet(path)
 
 
+def rejected_feed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine the blocklist lines that should name a host but give none, so that
+    no input is lost silently: write them as a table (into ``output``, or a new folder
+    under the checkpoint folder), print how many lines of each feed were accepted, left
+    out and rejected, and return the written table."""
+    path = output or scratch_dir(spark, "rejected-lines")
+    checked = line_verdicts(read_table(spark, data_dir, "list_lines"))
+    checked.where("verdict = 'rejected'").drop("verdict").write.parquet(path)
+    counts = checked.groupBy("feed", "verdict").count().orderBy("feed", "verdict").collect()  # three rows a feed at most
+    print_counts({f"{row['feed']}, {row['verdict']}": row["count"] for row in counts})
+    return spark.read.parquet(path)
+
+
 def host_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host keys of every distinct trimmed domain listed in the category
     blocklists and the fact-checker list."""

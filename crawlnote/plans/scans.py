@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlnote.functions.keys import authority, bare_domain, hostname, site
-from crawlnote.plans.common import sql_hostname, sql_site
+from crawlnote.plans.common import DEFAULT_CRAWL, sql_hostname, sql_site
 from crawlnote.session import scratch_dir
 from crawlnote.sources.scans import (
     data_files,
@@ -59,6 +59,22 @@ def union_by_name_scan(spark: SparkSession, data_dir: str, output: str | None =
     return df.select(*cols)
 
 
+def merge_release_files(spark: SparkSession, data_dir: str, change: str = DEFAULT_CRAWL) -> DataFrame:
+    """Read an annotation's releases, whose files store the same columns in narrower
+    and wider types, as one dataset.
+
+    The link degrees are stored as two releases, each partitioned by crawl: crawls before
+    ``change`` with 32-bit degrees, as far as these fit, all other rows with 64-bit degrees and
+    the columns in another order."""
+    graph = read_table(spark, data_dir, "web_graph")
+    degrees = ["webgraph_outdegree", "webgraph_indegree"]
+    small = (F.col("crawl") < change) & (F.greatest(*map(F.abs, degrees)) < 2**31)
+    path = scratch_dir(spark, "releases")
+    write_partitioned(graph.where(small).select("surt_host_name", "crawl", *(F.col(c).cast("int").alias(c) for c in degrees)), f"{path}/v1", ["crawl"])
+    write_partitioned(graph.where(~small).select(*reversed(degrees), "crawl", "surt_host_name"), f"{path}/v2", ["crawl"])
+    return read_union_by_name(spark, path).select("surt_host_name", F.col("crawl").cast("string").alias("crawl"), *degrees)
+
+
 def source_format_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reader format of every distinct feed file and source page path."""
     files = read_table(spark, data_dir, "list_lines").select(F.col("file").alias("path"))
@@ -75,6 +91,8 @@ def url_host_variants(spark: SparkSession, data_dir: str) -> DataFrame:
                        site("url").alias("site"), bare_domain("url").alias("bare_domain"))
 
 
+MERGED_RELEASES_SQL = "SELECT surt_host_name, crawl, webgraph_outdegree, webgraph_indegree FROM web_graph"
+
 # Reference SQL (DuckDB dialect, tables as views): each scan gives back
 # exactly the rows it wrote.
 PARTITIONED_INDEX_SQL = """

@@ -13,17 +13,26 @@ from pyspark.sql import functions as F
 from crawlnote.functions.keys import hostname
 from crawlnote.sources.scans import read_numbered_lines
 
-# Fields of a feed line that are read; no feed has more.
-_FIELDS = [f"field{i}" for i in range(32)]
+# One CSV field and the comma before it.  A quoted field without an end takes the rest
+# of the line, as CSV readers have it.  Nothing is tried twice, so lines of any length pass.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"|\z)|[^,]*+)'
 
 
-def csv_fields(line) -> Column:
-    """The fields of one CSV line as an array of fixed size: null where the line
-    has no such field or an empty one."""
+def raw_fields(line) -> Column:
+    """The fields of one CSV line as they are written, quotes included."""
     line = line if isinstance(line, Column) else F.col(line)
-    row = F.from_csv(line, ", ".join(f"{name} string" for name in _FIELDS), {"escape": '"', "maxCharsPerColumn": "-1"})
-    # Through a lambda, the line is parsed once and the generated code stays small.
-    return F.get(F.transform(F.array(row), lambda fields: F.array(*(fields[name] for name in _FIELDS))), 0)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+
+
+def unquoted(field: Column) -> Column:
+    """The value of a written CSV field, null if it is empty."""
+    value = F.regexp_replace(field, r'^"|"\z', "")
+    return F.nullif(F.when(field.startswith('"'), F.replace(value, F.lit('""'), F.lit('"'))).otherwise(field), F.lit(""))
+
+
+def csv_field(line, at) -> Column:
+    """Field number ``at`` (from 0) of one CSV line: null where it is empty or missing."""
+    return unquoted(F.get(raw_fields(line), at))
 
 
 def _python_strip(c: Column) -> Column:
@@ -41,58 +50,71 @@ def feed_label(feed) -> Column:
     )
 
 
-def urlhaus_hosts(lines: DataFrame) -> DataFrame:
-    """Hosts of a ``#``-commented CSV feed whose third field is a URL."""
-    rows = lines.where(~F.col("line").startswith("#")).select("feed", F.get(csv_fields("line"), 2).alias("url"))
-    return rows.select("feed", hostname("url").alias("host"))
+# Every parser below takes lines of one layout and returns them with two more columns:
+# the ``host`` they name, if any, and ``aside``, true for lines not meant to name one.
+_BLANK = r"(?U)^[\s\x1c-\x1f]*\z"
 
 
-def header_csv_hosts(lines: DataFrame, column: str = "url") -> DataFrame:
-    """Hosts of a CSV feed with a header line; ``column`` names the URL field.
+def commented_csv_lines(lines: DataFrame, at: int = 2) -> DataFrame:
+    """Lines of a ``#``-commented CSV feed whose field number ``at`` is a URL."""
+    comment = F.col("line").rlike('^"?#')
+    return lines.select("*", F.when(~comment, hostname(csv_field("line", at))).alias("host"), (comment | F.col("line").rlike(_BLANK)).alias("aside"))
+
+
+def header_csv_lines(lines: DataFrame, column: str = "url") -> DataFrame:
+    """Lines of a CSV feed with a header line; ``column`` names the URL field.
 
     The header is each file's first line (smallest ``line_no``).  It is paired
     with the file's rows through a join on ``file`` (one small header row per
     file), so each file may order its columns differently.
     """
-    first = lines.groupBy("file").agg(F.min("line_no").alias("first_no"), F.min_by("line", "line_no").alias("header"))
-    headers = first.select("file", "first_no", F.array_position(csv_fields("header"), column).cast("int").alias("at"))
-    body = lines.join(headers, "file").where((F.col("line_no") > F.col("first_no")) & (F.col("at") > 0))
-    urls = body.select("feed", F.get(csv_fields("line"), F.col("at") - 1).alias("url"))
-    return urls.select("feed", hostname("url").alias("host"))
-
-
-def domain_line_hosts(lines: DataFrame) -> DataFrame:
-    """Hosts of a one-domain-per-line feed: trimmed, ``#`` lines skipped,
-    lower-cased, outer dots trimmed, kept only with a dot."""
+    first = lines.groupBy("file").agg(F.min("line_no").alias("_first"), F.min_by("line", "line_no").alias("_header"))
+    headers = first.select("file", "_first", F.array_position(F.transform(raw_fields("_header"), unquoted), column).cast("int").alias("_at"))
+    header = F.col("line_no") <= F.col("_first")
+    url = F.when(~header & (F.col("_at") > 0), csv_field("line", F.col("_at") - 1))
+    return (lines.join(headers, "file")
+            .select(*(lines[name] for name in lines.columns if name != "file"), "file", hostname(url).alias("host"),
+                    (header | F.col("line").rlike('^"?#') | F.col("line").rlike(_BLANK)).alias("aside")))
+
+
+def domain_lines(lines: DataFrame) -> DataFrame:
+    """Lines of a one-domain-per-line feed: trimmed, ``#`` lines skipped,
+    lower-cased, outer dots trimmed, a host only with a dot."""
     v = _python_strip(F.col("line"))
     d = F.regexp_replace(F.lower(v), r"^\.+|\.+$", "")
-    return lines.select("feed", F.when((v != "") & ~v.startswith("#") & d.contains("."), d).alias("host"))
+    aside = (v == "") | v.startswith("#")
+    return lines.select("*", F.when(~aside & d.contains("."), d).alias("host"), aside.alias("aside"))
 
 
-def feed_hosts(list_lines: DataFrame) -> DataFrame:
-    """Distinct ``(feed, host)`` over the abuse feeds, each parsed in its own
-    layout: ``urlhaus`` (commented CSV, URL third), ``phishtank`` (CSV with a
-    ``url`` header) and ``ut1/<category>`` (one domain per line).  Malformed
-    lines give nothing; the hosts of all files of a feed are pooled."""
+def parsed_lines(list_lines: DataFrame) -> DataFrame:
+    """Every line of the abuse feeds with the ``host`` it names and ``aside``, each
+    feed in its own layout: ``urlhaus`` (commented CSV, URL third), ``phishtank`` (CSV
+    with a ``url`` header) and ``ut1/<category>`` (one domain per line)."""
     feed = F.col("feed")
-    parts = [
-        urlhaus_hosts(list_lines.where(feed == "urlhaus")),
-        header_csv_hosts(list_lines.where(feed == "phishtank")),
-        domain_line_hosts(list_lines.where(feed.startswith("ut1/"))),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.where(F.col("host").isNotNull() & (F.col("host") != "")).distinct()
+    parts = [commented_csv_lines(list_lines.where(feed == "urlhaus")), header_csv_lines(list_lines.where(feed == "phishtank")),
+             domain_lines(list_lines.where(feed.startswith("ut1/")))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("host", F.nullif("host", F.lit("")))
+
+
+def line_verdicts(list_lines: DataFrame) -> DataFrame:
+    """``feed, file, line_no, line, verdict``: each line of the abuse feeds is either
+    ``accepted`` (it names a host), ``left out`` (white space, a comment or a header) or
+    ``rejected`` (it should name a host but doesn't)."""
+    verdict = F.when(F.col("host").isNotNull(), "accepted").when(F.col("aside"), "left out").otherwise("rejected")
+    return parsed_lines(list_lines).select("feed", "file", "line_no", "line", verdict.alias("verdict"))
+
+
+def feed_hosts(list_lines: DataFrame) -> DataFrame:
+    """Distinct ``(feed, host)`` over the abuse feeds.  Lines that name no host give
+    nothing; the hosts of all files of a feed are pooled."""
+    return parsed_lines(list_lines).where(F.col("host").isNotNull()).select("feed", "host").distinct()
 
 
 def ranking_list(list_lines: DataFrame, feed: str = "tranco") -> DataFrame:
     """A headerless ``rank,domain`` popularity list with the declared schema
     ``rank int, domain string``; values taken as written."""
-    f = csv_fields("line")
-    rows = list_lines.where((F.col("feed") == feed) & (F.col("line") != "")).select(f.alias("f"))
-    return rows.select(
-        F.trim(F.get("f", 0)).try_cast("int").alias("rank"),
-        F.get("f", 1).alias("domain"),
-    )
+    rows = list_lines.where((F.col("feed") == feed) & (F.col("line") != ""))
+    return rows.select(F.trim(csv_field("line", 0)).try_cast("int").alias("rank"), csv_field("line", 1).alias("domain"))
 
 
 def read_feed_files(spark, feeds: dict) -> DataFrame:

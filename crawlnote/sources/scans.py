@@ -21,13 +21,19 @@ from functools import reduce
 from typing import Sequence
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crawlnote.sources.web import fetch_text, on_web, read_web_parquet
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet partitioned by ``columns`` (``col=value`` folders)."""
-    df.write.mode(mode).partitionBy(*columns).parquet(path)
+    """Write ``df`` as Parquet partitioned by ``columns`` (``col=value`` folders).
+    Rows are brought together by partition first, so that files are few, and large
+    partitions are split again."""
+    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, root: str, files: Sequence[str] | None = None) -> DataFrame:
@@ -123,28 +129,67 @@ def read_documents(spark: SparkSession, paths, source: str, list_id: str) -> Dat
                        F.col("value").alias("body"))
 
 
+# Number types that Spark reads as any of those after them.
+_WIDER = ["tinyint", "smallint", "int", "bigint"], ["float", "double"]
+
+
+def widest(a: T.StructType, b: T.StructType) -> T.StructType | None:
+    """The columns of both schemas by name, with the wider of two number types.  None
+    if some column has types that no single scan can read."""
+    fields = {f.name: f for f in a}
+    for field in b:
+        known = fields.setdefault(field.name, field)
+        kinds = {known.dataType.simpleString(), field.dataType.simpleString()}
+        if len(kinds) > 1:
+            order = next((types for types in _WIDER if kinds <= set(types)), None)
+            if order is None:
+                return None
+            fields[field.name] = max(known, field, key=lambda f: order.index(f.dataType.simpleString()))
+    return T.StructType([T.StructField(f.name, f.dataType) for f in fields.values()])
+
+
+def readable_together(spark: SparkSession, files: Sequence[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Parquet ``files`` in groups that one scan can read, each with its columns.
+
+    Spark merges the footers in one distributed job.  It refuses if types differ; then
+    each half of the files is merged alike, which takes few jobs as long as the files
+    of one release stand together."""
+    try:
+        return [(spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(*files).schema, list(files))]
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(files) < 2:
+            raise
+    half, groups = len(files) // 2, []
+    for schema, some in readable_together(spark, files[:half]) + readable_together(spark, files[half:]):
+        at, both = next(((i, wide) for i, (known, _) in enumerate(groups) if (wide := widest(known, schema))), (len(groups), schema))
+        groups[at:at + 1] = [(both, (groups[at][1] if at < len(groups) else []) + some)]
+    return groups
+
+
+def partition_root(path: str) -> str:
+    """The folder that holds the first ``column=value`` folder of a path, else its own."""
+    found = re.match(r"(.*?)/[^/=]+=[^/]*/", path)
+    return found.group(1) if found else path.rsplit("/", 1)[0]
+
+
 def read_union_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Read every Parquet file under ``root`` (recursively), merging schemas by
     column name; a column a file lacks is NULL in its rows, and where types
     differ the wider one holds (``int`` and ``bigint`` give ``bigint``).
     Columns named by ``column=value`` folders are kept.
 
-    Files are read in one scan per schema.  A folder's files mostly agree, so
-    schemas are taken per folder, and per file only where they conflict.
+    There is one scan for each folder that holds such folders and one for all files
+    outside them, or several if no scan can read all their types.
     """
-    merged = spark.read.option("mergeSchema", "true").option("basePath", root)
-    folders, scans = defaultdict(list), defaultdict(list)
-    for file in nested_files(spark, root):
-        folders[file.rsplit("/", 1)[0]].append(file)
-    for folder, files in sorted(folders.items()):
-        try:
-            scans[merged.parquet(*files).schema.json()] += files
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-            for file in files:
-                scans[merged.parquet(file).schema.json()].append(file)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (merged.parquet(*files) for files in scans.values()))
+    scans = defaultdict(list)
+    for i, (schema, files) in enumerate(readable_together(spark, sorted(nested_files(spark, root)))):
+        for file in files:
+            scans[i, partition_root(file) if "=" in file else None].append((schema, file))
+    parts = []
+    for (_, base), found in scans.items():
+        options = {"basePath": base} if base else {"recursiveFileLookup": "true"}
+        parts.append(spark.read.schema(found[0][0]).options(**options).parquet(*(file for _, file in found)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 # ---------------------------------------------------------------------------
@@ -196,16 +241,28 @@ def read_source(spark: SparkSession, urls: Sequence[str] | str, fmt: str | None
     a record per line and others don't.  The first URL's extension picks
     the format unless ``fmt`` is given; CSV defaults to a header row and to
     tabs for ``.tsv``; a declared ``columns`` option (``{name: type}``) sets
-    the schema, otherwise it is inferred."""
+    the schema, otherwise it is inferred.  ``column=value`` folders in Parquet
+    paths become columns.  HTTP(S) addresses are fetched by the executors."""
     urls = [urls] if isinstance(urls, str) else list(urls)
-    fmt = fmt or source_format(urls[0])
+    fmt, first = fmt or source_format(urls[0]), urls[0]
     if fmt is None:
         raise ValueError(f"cannot tell the format of {urls[0]!r}")
     opts = dict(options or {})
     columns = opts.pop("columns", None)
+    if on_web(first):
+        if fmt == "parquet":
+            return read_web_parquet(spark, urls)
+        urls = [fetch_text(spark, urls)]
     reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        bases = defaultdict(list)
+        for url in urls:
+            bases[partition_root(url)].append(url)
+        parts = [spark.read.options(**{"basePath": base, **opts}).parquet(*some) if "=" in some[0] else reader.options(**opts).load(some)
+                 for base, some in bases.items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     if fmt == "csv":
-        base = urls[0].split("?", 1)[0].lower()
+        base = first.split("?", 1)[0].lower()
         opts.setdefault("header", "true")
         opts.setdefault("sep", "\t" if re.sub(_COMPRESSION, "", base).endswith(".tsv") else ",")
         if columns:
