@@ -18,7 +18,7 @@ from crawlnote.session import scratch_dir
 from crawlnote.plans.common import DEFAULT_CRAWL, annotate_index, host_index, sql_host_key, sql_hostname, url_index
 from crawlnote.sources.feeds import feed_hosts as parse_feed_hosts
 from crawlnote.sources.feeds import feed_label, line_verdicts
-from crawlnote.sources.sinks import flag_counts, print_counts, with_csv, write_sorted_annotation
+from crawlnote.sources.sinks import flag_counts, print_counts, publish_annotation, with_csv, write_sorted_annotation
 from crawlnote.sources.tables import read_table
 
 # Flag of each abuse feed, in column order.
@@ -78,23 +78,26 @@ def abuse_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.explode(F.array(*pairs)).alias("m")).select("m.measure", "m.hosts")
 
 
-def _flagged_index_rows(spark, data_dir, crawl, flags, output):
-    ann = abuse_flags(spark, data_dir)
-    idx = host_index(spark, data_dir).where(F.col("crawl") == F.lit(crawl))
+def _flagged_index_rows(spark, data_dir, crawl, flags, output, index, annotation):
+    ann = abuse_flags(spark, data_dir) if annotation is None else annotation
+    idx = (host_index(spark, data_dir) if index is None else index).where(F.col("crawl") == F.lit(crawl))
     joined = annotate_index(idx, ann, "surt_host_name", flags)
     cond = F.col(flags[0]) | F.col(flags[1])
     out = joined.where(cond).select("surt_host_name", "crawl", *flags)
     return with_csv(out, output)
 
 
-def malware_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL, output: str | None = None) -> DataFrame:
-    """Index rows of one crawl flagged by either malware feed."""
-    return _flagged_index_rows(spark, data_dir, crawl, ["abuse_urlhaus_malware", "abuse_ut1_malware"], output)
+def malware_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL, output: str | None = None,
+                  index: DataFrame | None = None, annotation: DataFrame | None = None) -> DataFrame:
+    """Index rows of one crawl flagged by either malware feed.  ``index`` and ``annotation``
+    are stored tables to use, in place of the host index and a new abuse annotation."""
+    return _flagged_index_rows(spark, data_dir, crawl, ["abuse_urlhaus_malware", "abuse_ut1_malware"], output, index, annotation)
 
 
-def phishing_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL, output: str | None = None) -> DataFrame:
-    """Index rows of one crawl flagged by either phishing feed."""
-    return _flagged_index_rows(spark, data_dir, crawl, ["abuse_phishtank_phishing", "abuse_ut1_phishing"], output)
+def phishing_hosts(spark: SparkSession, data_dir: str, crawl: str = DEFAULT_CRAWL, output: str | None = None,
+                   index: DataFrame | None = None, annotation: DataFrame | None = None) -> DataFrame:
+    """Index rows of one crawl flagged by either phishing feed; see :func:`malware_hosts`."""
+    return _flagged_index_rows(spark, data_dir, crawl, ["abuse_phishtank_phishing", "abuse_ut1_phishing"], output, index, annotation)
 
 
 def flagged_captures_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +121,11 @@ def flagged_captures_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_annotation_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the abuse annotation range-split and sorted by host key, and read
-    it back.  Each run writes a fresh folder under the checkpoint folder (or
-    ``output``, which must not exist yet), so a rerun never adds to an
-    earlier output."""
-    path = output or scratch_dir(spark, "abuse-sorted")
-    ann = abuse_annotation(read_table(spark, data_dir, "list_lines"))
-    write_sorted_annotation(ann, path, "surt_host_name")
-    return spark.read.parquet(path)
+    """Write the abuse annotation range-split and sorted by host key, and read it back.
+    A rerun into the same ``output`` takes the place of the version before (see
+    :func:`crawlnote.sources.sinks.publish_annotation`); without ``output``, every run has
+    a new folder under the checkpoint folder."""
+    return publish_annotation(abuse_flags(spark, data_dir), output or scratch_dir(spark, "abuse-sorted"))
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

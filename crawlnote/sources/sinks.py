@@ -9,6 +9,9 @@
 * :func:`write_sorted_annotation` range-partitions an annotation by its key
   and sorts within each file, so files cover disjoint key ranges and Parquet
   row-group statistics let joins and lookups skip data.
+* :func:`publish_annotation` does so again and again into one folder, whose newest
+  version :func:`read_published` reads; :func:`write_bucketed` stores tables for joins
+  without a shuffle.
 * :func:`export_json_lines` and :func:`export_tsv` write an annotation in a
   fixed column order.
 
@@ -20,10 +23,12 @@ the library never replaces data it did not write in the same run.
 from __future__ import annotations
 
 import sys
+import time
+import uuid
 from typing import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,6 +149,33 @@ def write_sorted_annotation(df: DataFrame, path: str, key: Sequence[str] | str =
     return dict(obs.get)
 
 
+def publish_annotation(df: DataFrame, output: str, key: Sequence[str] | str = "surt_host_name") -> DataFrame:
+    """Write a new version of an annotation into ``output``, sorted by ``key``, and make
+    it the one that :func:`read_published` finds.
+
+    Versions have folders of their own, and a line in ``output/published`` names the newest
+    complete one.  So readers never see half a version, two runs never mix, and nothing
+    that was there before is changed or deleted; older versions can be removed by hand."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    write_sorted_annotation(df, f"{output}/version-{version}", key)
+    df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(f"{output}/published")
+    return read_published(df.sparkSession, output)
+
+
+def read_published(spark: SparkSession, output: str) -> DataFrame:
+    """The newest version that :func:`publish_annotation` wrote into ``output``."""
+    version = spark.read.text(f"{output}/published").agg(F.max("value")).first()[0]
+    return spark.read.parquet(f"{output}/version-{version}")
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: str = "surt_host_name", buckets: int = 64) -> DataFrame:
+    """Store an index or annotation as ``table`` of the session's catalog, in ``path``, in
+    ``buckets`` by ``key``.  Tables with equal buckets are joined on their key without
+    being shuffled again."""
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def flag_counts(columns: Sequence[str]) -> dict:
     """Observed-metric aggregates counting the true values of each flag."""
     return {c: F.count_if(F.col(f"`{c}`")) for c in columns}
