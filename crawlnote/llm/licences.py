@@ -92,6 +92,7 @@ NOTICES |= {f"CC-{kind}-{version}": [
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 8
+PART = 1000  # words of a text that are searched at a time
 # One signed 64-bit constant per band.  Each bit is set in four of the eight, another
 # four for each of the first 35 bits, so any two of these bits take all four values.
 _HALVES = [(0, *others) for others in combinations(range(1, BANDS), BANDS // 2 - 1)]
@@ -130,6 +131,18 @@ def windows(rows: DataFrame, short: Sequence[int] = ()) -> DataFrame:
     return spread.withColumns(bands | runs).drop("_pair")
 
 
+def parts(texts: DataFrame, margin: int) -> DataFrame:
+    """Cut the array ``words`` of long texts, so that what is kept for every place of a text
+    doesn't grow with it.  Each part has ``PART`` words and up to ``margin`` more on either
+    side; ``skipped`` is the number of words before it."""
+    def cut(at: Column) -> Column:
+        start = F.greatest(at - margin, F.lit(0))
+        return F.struct(start.alias("skipped"), F.slice("words", start + 1, at - start + PART + margin).alias("words"))
+
+    cuts = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PART)), cut)
+    return texts.select("doc_id", "row", F.explode_outer(cuts).alias("part")).select("doc_id", "row", "part.*")
+
+
 def telling(text: str, words: list[str], hashes: list[int]) -> list[list[int]]:
     """For each part of a notice in square brackets, the hashes of the shingles that hold it whole."""
     found = []
@@ -156,7 +169,8 @@ def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity
     Returns ``doc_id, licence, notice`` (its number within the licence),
     ``containment`` and ``first_word``, the first word of the first place where
     the text agrees with it.  Null and empty texts contain nothing; repeated rows give
-    repeated results; other columns are ignored.
+    repeated results; very long texts are searched in overlapping parts; other columns
+    are ignored.
     """
     spark = docs.sparkSession
     rows = [(licence, n, text) for licence, texts in notices.items() for n, text in enumerate(texts)]
@@ -176,9 +190,8 @@ def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity
     met = F.expr(" OR ".join(f"{name} IN ({values})" for name, values in zip(names, listed) if values))
     keys = spark.createDataFrame([(*key, at) for key, at in keys.items()], "by int, key long, licence string, notice int, within int")
 
-    # The row number also keeps Spark from moving filters below the hashes, which would compute them again for each test.
-    hashed = (docs.select("doc_id", words_of("text").alias("words"))
-              .select("doc_id", "words", shingle_hashes("words").alias("hashes"), F.monotonically_increasing_id().alias("row")))
+    texts = docs.select("doc_id", words_of("text").alias("words"), F.monotonically_increasing_id().alias("row"))
+    hashed = parts(texts, 2 * max(row["at"] + SHINGLE for row in own)).withColumn("hashes", shingle_hashes("words"))
     hits = windows(hashed, short).filter(met).select("*", F.posexplode(F.array(*names)).alias("by", "key"))
     found = hits.join(F.broadcast(keys), ["by", "key"]).join(F.broadcast(wanted), ["licence", "notice"])
     length, start = F.size("wanted"), F.col("at") - F.col("within")
@@ -191,6 +204,7 @@ def scan(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity
     inside = F.when(length == 0, 1.0).otherwise(F.size(F.array_intersect("wanted", around(length))) / F.size(F.array_distinct("wanted")))
     told = F.forall("telling", lambda some: F.arrays_overlap(some, around(F.floor(length / 4).cast("int") + 1)))
     first = F.col("at") + F.when((length > 0) & ~F.array_contains("wanted", F.get("hashes", F.col("at"))), 1).otherwise(0)
+    first = first + F.col("skipped")
     return (found.filter(told).select("row", "doc_id", "licence", "notice", inside.alias("containment"), first.alias("first_word"))
             .filter(F.col("containment") >= similarity).groupBy("row", "doc_id", "licence", "notice")
             .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")).drop("row"))

@@ -154,6 +154,15 @@ def test_notices_of_five_words_are_found_everywhere(spark):
     assert len(got) == len(rows) and all((r.doc_id, r.first_word) == (r.licence, 4) for r in got)
 
 
+def test_notices_in_a_very_long_text(spark):
+    grant, gap = licences.NOTICES["MIT"][1], "word " * 997
+    long = "Released under the MIT License. " * 20_000
+    frame = spark.createDataFrame([(0, long), (1, gap + grant + " " + gap + "All rights reserved."), (2, gap * 3 + "Licensed under CC0 1.0.")], "doc_id long, text string")
+    got = {(r.doc_id, r.licence): (r.first_word, r.containment) for r in licences.scan(frame).collect()}
+    words = len([word for word in re.split(r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+", grant.lower()) if word])
+    assert got == {(0, "MIT"): (0, 1.0), (1, "MIT"): (997, 1.0), (1, "All-Rights-Reserved"): (2 * 997 + words, 1.0), (2, "CC0-1.0"): (3 * 997, 1.0)}
+
+
 def test_token_ids_with_any_white_space():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
