@@ -1,5 +1,6 @@
 """Index reports: registered-domain rollups, changes between crawls and between
-list builds, and the newest captures of institutions.
+list builds, the newest captures of institutions, and hosts that lists spell or judge in
+different ways.
 
 The rollups are grouped aggregations that combine map-side before their shuffle, so
 a registered domain with a large share of all hosts (a hosting domain with
@@ -11,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlnote.plans.abuse import ABUSE_FLAGS, abuse_annotation
+from crawlnote.functions.keys import host_key
+from crawlnote.plans.abuse import ABUSE_FLAGS, abuse_annotation, abuse_flags
 from crawlnote.plans.common import annotate_index, host_index, url_index
 from crawlnote.plans.institutions import INSTITUTIONS_SQL, institutions_annotation
+from crawlnote.plans.reliability import reliability_flags
+from crawlnote.plans.spam import spam_flags
+from crawlnote.sources.feeds import csv_field
 from crawlnote.sources.sinks import with_csv
 from crawlnote.sources.tables import read_table
 
@@ -117,6 +122,52 @@ def newest_page_captures(spark: SparkSession, data_dir: str, output: str | None
     return with_csv(out, output)
 
 
+# Where the lists name a host: the number of the CSV field, or the whole line where there is none.
+HOST_FIELDS = {"urlhaus": 2, "phishtank": 1, "tranco": 1, "majestic": 2, "cisa_gov": 0, "gsa_nongov": 0, "misinfo": 0}
+WITH_HEADER = ["phishtank", "majestic", "cisa_gov", "gsa_nongov", "misinfo"]
+PATTERN_LISTS = ["wikipedia_spam", "wikipedia_shortener"]
+
+
+def listed_hosts(list_lines: DataFrame) -> DataFrame:
+    """``feed, spelling, surt_host_name`` of every line that names a host, the host
+    spelled as in the list, less outer white space.  Lists of patterns name none."""
+    feed, line = F.col("feed"), F.col("line")
+    fields = F.create_map(*(F.lit(x) for item in HOST_FIELDS.items() for x in item))
+    value = F.when(feed.isin(*HOST_FIELDS), csv_field("line", F.element_at(fields, feed))).otherwise(line)
+    address = F.regexp_extract(F.trim(value), r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#]*@)?([^/?#:]*)", 1)
+    spelling = F.regexp_replace(F.when(feed.isin("urlhaus", "phishtank"), address).otherwise(value), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+    lines = list_lines.where(~feed.isin(*PATTERN_LISTS) & ~(feed.isin(*WITH_HEADER) & (F.col("line_no") == 1)) & ~line.rlike(r'^\s*"?#'))
+    named = lines.select("feed", spelling.alias("spelling")).where(F.col("spelling").rlike(r"[^.]\.+[^.]"))
+    return named.withColumn("surt_host_name", host_key("spelling"))
+
+
+def host_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host keys that the lists spell in two or more ways, with the spellings, to audit
+    how keys are derived."""
+    hosts = listed_hosts(read_table(spark, data_dir, "list_lines")).select("surt_host_name", "spelling").distinct()
+    return (hosts.groupBy("surt_host_name").agg(F.array_sort(F.collect_list("spelling")).alias("spellings"))
+            .where(F.size("spellings") > 1))
+
+
+def labels_of(annotation: DataFrame, flags: list[str]) -> DataFrame:
+    """``surt_host_name, label`` for every one of ``flags`` that is true."""
+    true = F.array_compact(F.array(*(F.when(F.col(flag), F.lit(flag)) for flag in flags)))
+    return annotation.select("surt_host_name", F.explode(true).alias("label"))
+
+
+def trusted_hosts_on_blocklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that one annotation vouches for and another blocks, with the lists on either
+    side, to find false positives before filtering."""
+    lists = listed_hosts(read_table(spark, data_dir, "list_lines")).where(F.col("feed").isin("cisa_gov", "gsa_nongov", "ifcn"))
+    trusted = (labels_of(reliability_flags(spark, data_dir), ["wikipedia_generally_reliable"])
+               .union(labels_of(institutions_annotation(spark, data_dir), ["is_university"])).union(lists.select("surt_host_name", "feed")))
+    blocked = labels_of(abuse_flags(spark, data_dir), ABUSE_FLAGS).union(labels_of(spam_flags(spark, data_dir), ["wikipedia_spam"]))
+    named = trusted.withColumn("trusts", F.lit(True)).union(blocked.withColumn("trusts", F.lit(False))).where("surt_host_name != ''")
+    side = lambda trusts: F.array_sort(F.collect_set(F.when(F.col("trusts") == trusts, F.col("label"))))
+    return (named.groupBy("surt_host_name").agg(side(True).alias("trusted_by"), side(False).alias("blocked_by"))
+            .where((F.size("trusted_by") > 0) & (F.size("blocked_by") > 0)))
+
+
 # Reference SQL (DuckDB dialect, tables as views).
 REGISTERED_DOMAIN_ROLLUP_SQL = """
 SELECT h.crawl, h.url_host_registered_domain, count(*)::BIGINT AS hosts,
