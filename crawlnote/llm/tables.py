@@ -17,7 +17,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     that made them."""
     spark = rows.sparkSession
     path = scratch_dir(spark, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)  # texts and token ids take up much less than by default
     return spark.read.schema(rows.schema).parquet(path)
 
 
