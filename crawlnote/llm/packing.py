@@ -182,7 +182,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY
     token, repeated rows are packed as often as they come, an empty table gives no
     rows, and other columns are ignored.
     """
-    return place(stored(tokenized_pieces(docs, tokenizer, capacity, with_ids), "pieces"), capacity)
+    return place(stored(tokenized_pieces(docs, tokenizer, capacity, with_ids), "pieces", "zstd"), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from crawlnote.session import scratch_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to a new folder in the shared checkpoint folder and read
     them back: later steps neither recompute them nor depend on the executors
-    that made them."""
+    that made them.  Tables with whole texts or token ids are best compressed by
+    ``zstd``; small tables of numbers would then look small enough to broadcast."""
     spark = rows.sparkSession
     path = scratch_dir(spark, name)
-    rows.write.option("compression", "zstd").parquet(path)  # texts and token ids take up much less than by default
+    rows.write.option("compression", compression).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
