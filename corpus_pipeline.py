@@ -29,14 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose probability of good quality is 0.3 or more."""
     row = F.struct(*docs.columns).alias("_row")
-    measured = stored(rule_ensemble.with_features(docs.select("doc_id", "text", row)), "text-features")
+    measured = stored(rule_ensemble.with_features(docs.select("doc_id", "text", row)), "text-features", "zstd")
     model = rule_ensemble.fit(measured.drop("_row"), _labels(spark, data_dir))
     return measured.filter(model.probability() >= 0.3).select("_row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Documents with a number of their own in ``_row``, as ids may be null or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents", "zstd")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
