@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlnote.llm.tables import stored
 from crawlnote.sources.tables import read_table
 
 SPACE, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 WINDOW = 8
 SAMPLE_ROWS = 2000
+CAPITALS, SMALL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -40,83 +43,142 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int((np.cumsum(change) > 0).sum())
 
 
-def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
-    """Words, characters in words, symbols, lines that repeat an earlier line, and
-    words in repeated windows.  Words are parted at ASCII white space."""
-    text = text or ""
-    words = text.encode().split()
-    lines = [line for line in text.split("\n") if line.strip(SPACE)]
-    return (len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words))
+class Measures:
+    """Statistics of one text, each computed when it is first asked for.  Words are
+    parted at ASCII white space; a null text is an empty one."""
 
+    def __init__(self, text: str | None):
+        self.text = text or ""
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add the struct ``stats`` of :func:`text_statistics` to documents with a ``text``."""
-    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    @cached_property
+    def encoded(self) -> bytes:
+        return self.text.encode()
 
-    @F.pandas_udf(", ".join(f"{name} long" for name in fields))
-    def measure(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(text_statistics, text), columns=fields, dtype="int64")
+    @cached_property
+    def words(self) -> list[bytes]:
+        return self.encoded.split()
 
-    return docs.withColumn("stats", measure("text"))
+    @cached_property
+    def n_words(self) -> int:
+        return len(self.words)
 
+    @cached_property
+    def word_chars(self) -> int:
+        return len(self.text) - sum(map(self.text.count, SPACE))
 
-def cheapest_first(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
-    """Order rules by the rows they reject per second, measured on ``sample``.
+    @cached_property
+    def n_symbols(self) -> int:
+        return sum(map(self.text.count, SYMBOLS))
 
-    Every rule runs alone over the sample; the time of a query without a rule is
-    subtracted.  The order changes how much work the cascade does and which of
-    several failed rules it names, never which rows it keeps."""
-    def run(rule: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
-        return rejected, time.perf_counter() - began
+    @cached_property
+    def n_lines(self) -> int:
+        return self.text.count("\n") + 1
 
-    run(F.lit(False))
-    idle = run(F.lit(False))[1]
-    gain = {name: rejected / max(seconds - idle, 1e-3) for name, (rejected, seconds) in ((n, run(r)) for n, r in rules.items())}
-    return sorted(rules, key=lambda name: -gain[name])
+    @cached_property
+    def n_dup_lines(self) -> int:
+        """Lines with a word that equal an earlier line."""
+        lines = [line for line in self.text.split("\n") if line.strip(SPACE)]
+        return len(lines) - len(set(lines))
 
+    @cached_property
+    def n_repeat_words(self) -> int:
+        return repeated_words(self.words)
 
-def cascade(docs: DataFrame, rules: Mapping[str, Column], sample: DataFrame, first: str | None = None) -> DataFrame:
-    """Add ``rejected_by``, the first rule that holds for a row, null for rows to keep.
+    def count_of(self, letters: bytes) -> int:
+        return len(self.encoded) - len(self.encoded.translate(None, letters))
 
-    Spark evaluates the branches of one CASE expression in order and stops at the
-    first that holds, so later rules cost nothing for rejected rows.  ``first``
-    names a rule to test before all others.  A rule that is null does not reject.
+
+Rule = Callable[[Measures], bool]
+
+BASE = "short_or_repetitive"
+RULES: dict[str, Rule] = {
+    BASE: lambda m: m.n_words < 20 or 100 * m.n_repeat_words > 30 * m.n_words,
+    "symbols": lambda m: 10 * m.n_symbols > 3 * m.n_words,
+    "word_length": lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words,
+    "repeated_lines": lambda m: 2 * m.n_dup_lines > m.n_lines,
+    "shouting": lambda m: m.count_of(CAPITALS) > m.count_of(SMALL),
+}
+
+
+def text_statistics(text: str | None) -> tuple[int, ...]:
+    """The values of ``STATISTICS`` for a text."""
+    measures = Measures(text)
+    return tuple(getattr(measures, name) for name in STATISTICS)
+
+
+def cheapest_first(sample: DataFrame, rules: Mapping[str, Rule] = RULES, repeats: int = 3) -> list[str]:
+    """Order rules by the texts of ``sample`` they reject per unit of cost.
+
+    A rule's cost is the processor time it takes in the worker on a text that nothing
+    is known of yet, so with all statistics it needs; the least of ``repeats``
+    runs counts.  Costs are rounded to powers of two and equal rules keep their order,
+    so that small differences in time don't change the result.  The order decides how
+    much work the cascade does and which of several failed rules it names, never
+    which texts it keeps.
+    """
+    names = list(rules)
+
+    @F.pandas_udf("array<long>")
+    def attempt(text: pd.Series) -> pd.Series:
+        def both(value: str | None) -> list[int]:
+            rejected, cost = [], []
+            for rule in rules.values():
+                times = []
+                for _ in range(repeats):
+                    fresh, began = Measures(value), time.thread_time_ns()
+                    verdict = rule(fresh)
+                    times.append(time.thread_time_ns() - began)
+                rejected.append(int(verdict))
+                cost.append(min(times))
+            return rejected + cost
+
+        return text.map(both, na_action=None)
+
+    tried = sample.select(attempt("text").alias("tried"))
+    sums = tried.agg(*(F.coalesce(F.sum(F.get("tried", i)), F.lit(0)) for i in range(2 * len(names)))).first()
+    gain = {name: sums[i] / 2.0 ** round(math.log2(max(1, sums[i + len(names)]))) for i, name in enumerate(names)}
+    return sorted(names, key=lambda name: -gain[name])
+
+
+def cascade(docs: DataFrame, order: list[str], rules: Mapping[str, Rule] = RULES, report: bool = False) -> DataFrame:
+    """Add ``rejected_by`` to documents with a ``text``: the first rule of ``order`` that
+    holds, null for texts to keep.
+
+    Later rules are not tried on a rejected text, and statistics that only they need
+    are never computed.  ``report`` adds ``stats``, a struct of all ``STATISTICS``, which
+    costs their computation for every text.
     """
-    order = [first] * bool(first) + cheapest_first(sample, {k: v for k, v in rules.items() if k != first})
-    return docs.withColumn("rejected_by", F.coalesce(*(F.when(rules[name], F.lit(name)) for name in order)))
+    wanted = STATISTICS if report else []
 
+    @F.pandas_udf(", ".join(["rejected_by string", *(f"{name} long" for name in wanted)]))
+    def judged(text: pd.Series) -> pd.DataFrame:
+        def verdict(value: str | None) -> tuple:
+            measures = Measures(value)
+            rejected = next((name for name in order if rules[name](measures)), None)
+            return (rejected, *(getattr(measures, name) for name in wanted))
 
-def default_rules() -> dict[str, Column]:
-    """Rules over ``text`` and ``stats`` that reject boilerplate, tables, symbol
-    noise and shouting."""
-    stats = F.col("stats")
-    words, letters = stats["n_words"], F.regexp_replace("text", r"[^A-Za-z]+", "")
-    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
-    return {
-        "short_or_repetitive": (words < 20) | (100 * stats["n_repeat_words"] > 30 * words),
-        "symbols": 10 * stats["n_symbols"] > 3 * words,
-        "word_length": (stats["word_chars"] < 2 * words) | (stats["word_chars"] > 20 * words),
-        "repeated_lines": 2 * stats["n_dup_lines"] > lines,
-        "shouting": 2 * F.length(F.regexp_replace(letters, "[a-z]+", "")) > F.length(letters),
-    }
+        return pd.DataFrame(map(verdict, text), columns=["rejected_by", *wanted]).astype({name: "int64" for name in wanted})
+
+    found = docs.withColumn("_judged", judged("text")).withColumn("rejected_by", F.col("_judged.rejected_by"))
+    if report:
+        found = found.withColumn("stats", F.struct(*(F.col(f"_judged.{name}") for name in wanted)))
+    return found.drop("_judged")
 
 
 def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Statistics and verdict of every document of ``docs`` (``doc_id, text``).
 
     Returns ``doc_id, stats, base_failed, rejected_by``.  About ``sample_rows``
-    documents decide the order of the rules, and nothing else.  Null and empty
-    texts have no words and fail; repeated rows stay; an empty table gives no rows;
-    other columns are ignored.
+    documents decide the order of the rules, and nothing else.  Null and empty texts
+    have no words and fail; repeated rows stay; an empty table gives no rows; very long
+    texts are read whole; other columns are ignored.
     """
-    docs, rules = docs.select("doc_id", "text"), default_rules()
+    docs = docs.select("doc_id", "text")
     share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = stored(with_statistics(docs.sample(share, seed=17)), "rule-sample")
-    judged = cascade(with_statistics(docs), rules, sample, first="short_or_repetitive")
-    return judged.select("doc_id", "stats", rules["short_or_repetitive"].alias("base_failed"), "rejected_by")
+    order = cheapest_first(docs.sample(share, seed=17))
+    stats = F.col("stats")
+    base_failed = (stats["n_words"] < 20) | (100 * stats["n_repeat_words"] > 30 * stats["n_words"])
+    return cascade(docs, order, report=True).select("doc_id", "stats", base_failed.alias("base_failed"), "rejected_by")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
