@@ -16,14 +16,23 @@ from crawlnote.llm.tables import WORD, held_out, stored
 from crawlnote.sources.tables import read_table
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").filter(~held_out("doc_id"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are less likely toxic than not.  Null and empty texts stay."""
-    scored = toxicity.score(docs, toxicity.fit(docs, _labels(spark, data_dir)), "_toxicity")
-    return scored.filter("_toxicity < 0.5").drop("_toxicity")
+    name = _unused(docs, "_toxicity")
+    scored = toxicity.score(docs, toxicity.fit(docs, _labels(spark, data_dir)), name)
+    return scored.filter(F.col(name) < 0.5).drop(name)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,20 +43,21 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return measured.filter(model.probability() >= 0.3).select("_row.*")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with a number of their own in ``_row``, as ids may be null or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents", "zstd")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a number of their own, as ids may be null or repeated, and its column."""
+    key = _unused(docs, "_row")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents", "zstd"), key
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once.
     One without an id is kept only if no other in its group has one."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
-    first = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return keyed.join(first, "_row", "left_semi").select(docs.columns)
+    keyed, key = _keyed(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle=3, distance=3)
+    members = groups.select(F.col("doc_id").alias(key), "component_id").join(keyed.select(key, "doc_id"), key)
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key)
+    first = members.groupBy("component_id").agg(F.min(order)[key].alias(key))
+    return keyed.join(first, key, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,11 +65,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Texts stay whole: the one document of each source at the cut comes in full.
     Documents without words, null texts among them, are left out."""
-    keyed = _keyed(docs)
-    sized = keyed.select("_row", "doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
-    copies = (mixing.mix(sized, keep=["_row"]).select("_row", F.ceil(F.try_divide("taken", "size")).cast("int").alias("_copies"))
-              .filter("_copies > 0"))
-    repeated = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    keyed, key = _keyed(docs)
+    sized = keyed.select(F.col(key).alias("_row"), "doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
+    times = _unused(docs, "_copies")
+    copies = (mixing.mix(sized, keep=["_row"])
+              .select(F.col("_row").alias(key), F.ceil(F.try_divide("taken", "size")).cast("int").alias(times)).filter(F.col(times) > 0))
+    repeated = keyed.join(copies, key).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times))))
     return repeated.select(docs.columns)
 
 
