@@ -53,6 +53,9 @@ def close_pairs(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     the value of every segment, and every fingerprint looks up all values in the
     small Hamming ball around each of its own.  Of two fingerprints, only the one
     with a 0 in the highest bit that differs looks up the other.
+
+    Both sides of the join are sorted and merged: Spark judges the lookups by the
+    size of ``prints``, which they exceed many times, and would broadcast them.
     """
     width = BITS // segments
     masks = [sum(1 << bit for bit in bits) for r in range(distance // segments + 1) for bits in combinations(range(width), r)]
@@ -63,7 +66,7 @@ def close_pairs(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     balls = F.array(*(F.struct(F.lit(m).cast("long").alias("mask"), F.lit(t).cast("long").alias("top")) for m, t in zip(masks, top)))
     probes = (entries.select("*", F.inline(balls)).filter("value & top = 0")
               .select("segment", F.expr("value ^ mask").alias("value"), F.col("fingerprint").alias("other"), F.col("node").alias("b")))
-    return (entries.join(probes, ["segment", "value"])
+    return (entries.join(probes.hint("merge"), ["segment", "value"])
             .filter(f"fingerprint != other AND bit_count(fingerprint ^ other) <= {distance}")
             .select(F.col("node").alias("a"), "b"))
 
@@ -85,7 +88,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, segmen
     prints = stored(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     groups = components(close_pairs(prints, distance, segments))
     labels = prints.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return docs.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return docs.join(labels.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def hex_digits(number) -> Column:

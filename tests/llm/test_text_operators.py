@@ -91,6 +91,15 @@ def test_fingerprints_and_groups(spark, odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_fingerprint_lookups_are_not_broadcast(spark, odd_docs):
+    """There are many lookups for each fingerprint, so the driver must not gather them, however small the table looks."""
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS fingerprint", "id AS node")
+    plan = simhash.close_pairs(prints, 3, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [segment" in plan and "Broadcast" not in plan
+    plan = simhash.near_duplicates(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [fingerprint" in plan
+
+
 def test_quality_rules(spark, odd_docs, no_docs):
     assert quality_rules.repeated_words(b"a b c d e f g h a b c d e f g h x".split()) == 16
     assert quality_rules.text_statistics("a#\n\na#\n b") == (3, 5, 2, 1, 0)
