@@ -54,14 +54,14 @@ def shared_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
 def align_texts(texts: list[str], a_coder, b_coder) -> list[pa.Array]:
     """The columns of :func:`align` for ``texts``."""
     a_ids, b_ids = a_coder.encode(texts), b_coder.encode(texts)
-    for i, text in enumerate(texts):
+    for i, (text, *spelled) in enumerate(zip(texts, a_coder.spelling.texts(a_ids), b_coder.spelling.texts(b_ids))):
         whole = (" " + text).encode()
-        if not text or any(b"".join(map(c.bytes.__getitem__, ids[i].tolist())) != whole for c, ids in ((a_coder, a_ids), (b_coder, b_ids))):
+        if not text or spelled != [whole, whole]:
             a_ids[i] = b_ids[i] = a_ids[i][:0]
     columns, ends = [], []
     for coder, ids in ((a_coder, a_ids), (b_coder, b_ids)):
         flat, lengths = np.concatenate(ids).astype("int64"), np.array([len(x) for x in ids])
-        ends.append((np.cumsum(np.array([len(token) for token in coder.bytes])[flat]), np.cumsum(lengths), lengths))
+        ends.append((np.cumsum(coder.spelling.sizes[flat]), np.cumsum(lengths), lengths))
         columns.append(lists(np.cumsum(lengths), flat))
     (a, a_last, lengths), (b, *_) = ends
     used = lengths > 0

@@ -22,6 +22,24 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class Spelling:
+    """What the tokens of a vocabulary stand for, given as ``tokens`` by id."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(token) for token in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(tokens), "uint8")
+
+    def texts(self, ids: list[np.ndarray]) -> list[bytes]:
+        """The bytes of each text, joined from its tokens."""
+        flat = np.concatenate(ids)
+        sizes = self.sizes[flat]
+        ends = np.cumsum(sizes)
+        data = self.joined[np.arange(sizes.sum()) + np.repeat(self.starts[flat] - ends + sizes, sizes)].tobytes()
+        stops = np.concatenate([[0], ends])[np.cumsum([len(x) for x in ids])].tolist()
+        return [data[i:j] for i, j in zip([0, *stops], stops)]
+
+
 class ByteLevelTokenizer:
     """Ids by a byte-level vocabulary whose ids rise in the order of its merges."""
 
@@ -37,6 +55,7 @@ class ByteLevelTokenizer:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.bytes[i] = token
+        self.spelling = Spelling(self.bytes)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [self._encode(" " + text) for text in texts]
@@ -61,6 +80,7 @@ class PieceTokenizer:
         self.coder = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [(i, self.coder.id_to_piece(i)) for i in range(self.coder.get_piece_size())]
         self.bytes = [bytes([int(piece[3:5], 16)]) if self.coder.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces]
+        self.spelling = Spelling(self.bytes)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, "int64") for ids in self.coder.encode(texts, num_threads=1)]

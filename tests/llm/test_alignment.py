@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from crawlnote.llm.alignment import align, describe, rate_links, shared_ends
-from crawlnote.llm.vocabularies import BYTE_LEVEL_FILE, PIECE_FILE, ByteLevelTokenizer, byte_letters
+from crawlnote.llm.vocabularies import BYTE_LEVEL_FILE, PIECE_FILE, ByteLevelTokenizer, Spelling, byte_letters
 
 DOCS = "doc_id long, text string, links string, a_ids int"  # two columns that operators use as names
 TEXTS = [None, "", " ", "one", "Two words, two words.", "<|endoftext|> <s> </s> <unk>", "naïve 漢字かな 😀👩‍👩‍👧 \x00\x1f", "tab\tand\r\n\n\nlines   end  ",
@@ -91,3 +91,10 @@ def test_endless_white_space():
         coder = ByteLevelTokenizer(file.read())
     (ids,) = coder.encode([" " * 1_000_000 + "x"])
     assert b"".join(coder.bytes[i] for i in ids) == b" " * 1_000_001 + b"x"
+
+
+def test_tokens_spell_their_texts():
+    spelling = Spelling([b"a", b" b", b"", "é".encode()])
+    ids = [np.array(x, "uint32") for x in ([], [0, 1], [2], [3, 3, 2], [])]
+    assert spelling.texts(ids) == [b"", b"a b", b"", "éé".encode(), b""]
+    assert spelling.texts(ids[:1]) == [b""]
