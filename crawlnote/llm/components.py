@@ -10,13 +10,18 @@ from crawlnote.llm.tables import stored
 
 def _point_to_smallest(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest node around it,
-    then the smaller ones, which keeps nodes connected and shortens paths."""
+    then the smaller ones, which keeps nodes connected and shortens paths.
+
+    The joins are merged: stored links take a few bytes each, so Spark would judge
+    the table of nodes small and gather it on the driver, where it is many times larger.
+    The smallest neighbours are stored first, since Spark spreads the many links of one
+    node over several tasks only if both sides of a join come straight from a shuffle."""
     both = links.union(links.select("b", "a")).toDF("node", "other")
-    smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("to"))
-    larger = both.filter("other > node").join(smallest, "node").select(F.col("other").alias("node"), "to")
+    smallest = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("to")), "smallest-neighbours")
+    larger = both.filter("other > node").join(smallest.hint("merge"), "node").select(F.col("other").alias("node"), "to")
     larger = larger.filter("node != to").distinct()
     smallest = larger.groupBy("node").agg(F.min("to").alias("least"))
-    joined = larger.join(smallest, "node")
+    joined = larger.join(smallest.hint("merge"), "node")
     return (joined.select(F.col("to").alias("a"), F.col("least").alias("b"))
             .union(joined.select("node", "least")).filter("a != b").distinct())
 

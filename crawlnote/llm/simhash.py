@@ -87,7 +87,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, segmen
     docs = stored(docs.select("doc_id", prints_of("text").alias("fingerprint")), "fingerprints")
     prints = stored(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     groups = components(close_pairs(prints, distance, segments))
-    labels = prints.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    labels = prints.join(groups.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return docs.join(labels.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

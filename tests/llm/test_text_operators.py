@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crawlnote.llm import chat, licences, mixing, quality_rules, simhash, token_counts, tokens
+from crawlnote.llm.components import _point_to_smallest
 from crawlnote.llm.packing import pack, plan_packing
 
 DOCS = "doc_id long, text string, score int, node string"  # two columns that operators use as names
@@ -100,6 +101,14 @@ def test_fingerprint_lookups_are_not_broadcast(spark, odd_docs):
     assert "SortMergeJoin [fingerprint" in plan
 
 
+def test_linked_nodes_are_not_broadcast(spark, odd_docs):
+    """Nodes grow with the documents, so no step of grouping them may gather them on the driver."""
+    links = spark.range(1, 1000).selectExpr("id AS a", "id - 1 AS b")
+    for rows, joins in ((_point_to_smallest(links), 2), (simhash.near_duplicates(odd_docs), 2)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") >= joins and "Broadcast" not in plan
+
+
 def test_quality_rules(spark, odd_docs, no_docs):
     assert quality_rules.repeated_words(b"a b c d e f g h a b c d e f g h x".split()) == 16
     assert quality_rules.text_statistics("a#\n\na#\n b") == (3, 5, 2, 1, 0)
